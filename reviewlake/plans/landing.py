@@ -22,8 +22,7 @@ def duplicate_review_ids_report(raw: DataFrame) -> DataFrame:
     lines = raw.filter(blank_to_null("review_id").isNotNull())
     versions = (lines.groupBy(*RAW_REVIEW_FIELDS, "source_file")
                      .agg(F.count(F.lit(1)).alias("_n")))
-    per_version = (versions.groupBy(*RAW_REVIEW_FIELDS)
-                           .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_files")))
+    per_version = versions.groupBy(*RAW_REVIEW_FIELDS).agg(F.sum("_n").alias("_n"))
     per_id = per_version.groupBy("review_id").agg(
         F.sum("_n").cast("long").alias("line_count"),
         F.count(F.lit(1)).cast("long").alias("version_count"))
@@ -129,3 +128,56 @@ def data_freshness_check(landed: DataFrame, as_of: datetime | str, max_age_hours
     hours = (age.cast("double") / 3.6e9)
     return newest.select("category_folder", "last_landed_at", hours.alias("hours_since"),
                          (hours > F.lit(float(max_age_hours))).alias("is_stale"))
+
+
+# Reference SQL (DuckDB dialect) over review_rows and landed_files.
+_FIELDS = ", ".join(RAW_REVIEW_FIELDS)
+_PARSED_DATE = """CASE WHEN regexp_full_match(trim(review_date), '[0-9]{4}(-[0-9]{1,2}){0,2}')
+       THEN try_cast(split_part(trim(review_date), '-', 1)
+                     || '-' || lpad(coalesce(nullif(split_part(trim(review_date), '-', 2), ''), '1'), 2, '0')
+                     || '-' || lpad(coalesce(nullif(split_part(trim(review_date), '-', 3), ''), '1'), 2, '0')
+                     AS DATE) END"""
+
+DUPLICATE_REVIEW_IDS_SQL = f"""
+WITH l AS (SELECT * FROM review_rows WHERE trim(review_id) <> ''),
+v AS (SELECT review_id, count(*) AS n FROM l GROUP BY {_FIELDS}),
+a AS (SELECT review_id, sum(n) AS line_count, count(*) AS version_count FROM v GROUP BY review_id),
+f AS (SELECT review_id, count(DISTINCT source_file) AS file_count FROM l GROUP BY review_id)
+SELECT a.review_id, CAST(line_count AS BIGINT) AS line_count, version_count, file_count
+FROM a JOIN f USING (review_id) WHERE line_count >= 2
+"""
+
+LATE_ARRIVING_SQL = f"""
+WITH b AS (SELECT batch_id, CAST(min(landed_at) AS DATE) AS day FROM landed_files GROUP BY batch_id),
+p AS (SELECT batch_id, lag(day) OVER (ORDER BY batch_id) AS prev_day FROM b),
+l AS (SELECT f.batch_id, {_PARSED_DATE} AS d
+      FROM review_rows r JOIN landed_files f USING (source_file))
+SELECT p.batch_id, count(l.batch_id) AS line_count,
+       count(*) FILTER (WHERE l.d < p.prev_day) AS late_line_count, min(l.d) AS oldest_review_date
+FROM p LEFT JOIN l USING (batch_id) GROUP BY p.batch_id
+"""
+
+BATCH_LANDING_SUMMARY_SQL = """
+WITH f AS (SELECT batch_id, count(*) AS file_count, min(landed_at) AS first_landed_at,
+                  max(landed_at) AS last_landed_at FROM landed_files GROUP BY batch_id),
+l AS (SELECT f.batch_id, count(*) AS line_count,
+             count(DISTINCT CASE WHEN trim(r.review_id) <> '' THEN r.review_id END) AS distinct_review_ids
+      FROM review_rows r JOIN landed_files f USING (source_file) GROUP BY f.batch_id)
+SELECT f.batch_id, f.file_count, coalesce(l.line_count, 0) AS line_count,
+       coalesce(l.distinct_review_ids, 0) AS distinct_review_ids, f.first_landed_at, f.last_landed_at
+FROM f LEFT JOIN l USING (batch_id)
+"""
+
+RETRIED_FILE_DETECTION_SQL = f"""
+WITH c AS (
+  SELECT source_file, count(*) AS line_count,
+         list(struct_pack({", ".join(f"{c} := {c}" for c in RAW_REVIEW_FIELDS)})
+              ORDER BY {", ".join(f"{c} NULLS FIRST" for c in RAW_REVIEW_FIELDS)}) AS content
+  FROM review_rows GROUP BY source_file),
+r AS (
+  SELECT c.source_file, c.line_count, c.content, f.landed_at,
+         first_value(c.source_file) OVER (PARTITION BY c.content ORDER BY f.landed_at, c.source_file)
+           AS original_file
+  FROM c JOIN landed_files f USING (source_file))
+SELECT source_file, original_file, line_count FROM r WHERE source_file <> original_file
+"""

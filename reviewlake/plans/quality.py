@@ -136,3 +136,61 @@ def star_integrity_checks(curated: DataFrame, star: dict[str, DataFrame]) -> Dat
             .unionByName(row("non_dense_keys", dense))
             .unionByName(row("unresolved_fact_keys", unresolved))
             .unionByName(row("missing_customer_or_product_key", missing)))
+
+
+# Reference SQL (DuckDB dialect) over review_rows.
+def _with_curated() -> str:
+    from reviewlake.plans.curation import CURATED_REVIEWS_SQL
+    return "WITH curated AS (" + CURATED_REVIEWS_SQL + ")\n"
+
+
+CURATED_VALUE_RANGES_SQL = _with_curated() + """
+SELECT min(star_rating) AS min_star_rating, max(star_rating) AS max_star_rating,
+       min(review_date) AS min_review_date, max(review_date) AS max_review_date,
+       min(helpful_ratio) AS min_helpful_ratio, max(helpful_ratio) AS max_helpful_ratio
+FROM curated
+"""
+
+VERIFIED_FLAG_COUNTS_SQL = _with_curated() + """
+SELECT verified_purchase, count(*) AS review_count FROM curated GROUP BY 1
+"""
+
+VALIDATE_CURATED_ZONE_SQL = _with_curated() + """
+, d AS (SELECT *, year(review_date) * 10000 + month(review_date) * 100 + day(review_date) AS dk FROM curated)
+SELECT 'star_rating' AS check_name, CAST(min(star_rating) AS DOUBLE) AS min_value,
+       CAST(max(star_rating) AS DOUBLE) AS max_value,
+       count(*) FILTER (WHERE NOT coalesce(star_rating BETWEEN 1 AND 5, false)) AS violations FROM d
+UNION ALL SELECT 'helpful_ratio', min(helpful_ratio), max(helpful_ratio),
+       count(*) FILTER (WHERE helpful_ratio > 1) FROM d
+UNION ALL SELECT 'review_body', NULL, NULL, count(*) FILTER (WHERE review_body IS NULL) FROM d
+UNION ALL SELECT 'verified_purchase', NULL, NULL, count(*) FILTER (WHERE verified_purchase IS NULL) FROM d
+UNION ALL SELECT 'review_date', CAST(min(dk) AS DOUBLE), CAST(max(dk) AS DOUBLE),
+       count(*) FILTER (WHERE review_date IS NULL) FROM d
+"""
+
+
+def _profile_sql() -> str:
+    number = "regexp_full_match(trim(v), '[+-]?[0-9]+(\\.[0-9]+)?')"
+    checks = {
+        "star_rating": f"NOT coalesce({number} AND try_cast(regexp_extract(trim(v), '^[+-]?[0-9]+') AS INTEGER) IS NOT NULL, false)",
+        "helpful_votes": f"NOT coalesce({number} AND try_cast(regexp_extract(trim(v), '^[+-]?[0-9]+') AS BIGINT) IS NOT NULL, false)",
+        "total_votes": f"NOT coalesce({number} AND try_cast(regexp_extract(trim(v), '^[+-]?[0-9]+') AS BIGINT) IS NOT NULL, false)",
+        "review_date": "NOT coalesce(regexp_full_match(trim(v), '[0-9]{4}(-[0-9]{1,2}){0,2}') AND "
+                       "try_cast(split_part(trim(v), '-', 1) || '-' || "
+                       "lpad(coalesce(nullif(split_part(trim(v), '-', 2), ''), '1'), 2, '0') || '-' || "
+                       "lpad(coalesce(nullif(split_part(trim(v), '-', 3), ''), '1'), 2, '0') AS DATE) IS NOT NULL, false)",
+        "vine": "v NOT IN ('Y', 'N')",
+        "verified_purchase": "v NOT IN ('Y', 'N')",
+    }
+    parts = []
+    for c in RAW_REVIEW_FIELDS:
+        bad = checks.get(c, "false")
+        parts.append(f"""SELECT '{c}' AS column_name,
+       count(*) FILTER (WHERE v IS NULL) AS null_count,
+       count(DISTINCT v) AS distinct_count,
+       count(*) FILTER (WHERE v IS NOT NULL AND {bad}) AS invalid_count
+FROM (SELECT CASE WHEN trim({c}) <> '' THEN {c} END AS v FROM review_rows)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_COLUMN_PROFILE_SQL = _profile_sql()

@@ -23,3 +23,53 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     never see the files of a job that stopped partway.
     """
     df.write.mode(mode).parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file in one call; it appears whole or not at all for readers."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    text = reader.readLine()
+    reader.close()
+    return text or ""
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the data files below ``path`` (files whose names start with _ or . excluded)."""
+    fs, hpath = _fs(spark, path)
+    files = fs.listFiles(hpath, True)
+    total = 0
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")) and "/_" not in status.getPath().toString():
+            total += status.getLen()
+    return total
