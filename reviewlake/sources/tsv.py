@@ -56,14 +56,22 @@ def read_raw_tsv(spark: SparkSession, root: str,
         source = reader.text([f"{root.rstrip('/')}/{f}" for f in files])
     else:
         source = reader.text(root)
-    lines = (source
-                  .select(F.split("value", "\t", -1).alias("_fields"),
-                          F.col("_metadata.file_path").alias("_path")))
+    lines = source.select("value", F.col("_metadata.file_path").alias("_path"))
+    return lines_to_fields(lines, root_path, fields)
+
+
+def lines_to_fields(lines: DataFrame, root_path: str,
+                    fields: Sequence[str] = RAW_REVIEW_FIELDS) -> DataFrame:
+    """Text lines (``value`` and the file URI ``_path``) to named fields via each file's header.
+
+    Every file must be wholly inside ``lines``, as in a scan or a file-stream micro-batch.
+    """
+    split = lines.select(F.split("value", "\t", -1).alias("_fields"), "_path")
     names = F.array_sort(F.array(*[F.lit(f) for f in fields]))
     is_header = F.array_sort(F.col("_fields")) == names
-    headers = lines.filter(is_header).select("_path", F.col("_fields").alias("_header")) \
+    headers = split.filter(is_header).select("_path", F.col("_fields").alias("_header")) \
                    .dropDuplicates(["_path"])
-    data = lines.filter(~is_header).join(headers, "_path")
+    data = split.filter(~is_header).join(headers, "_path")
 
     def field(name: str):
         value = F.get(F.col("_fields"), F.array_position(F.col("_header"), name) - 1)
