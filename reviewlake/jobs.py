@@ -11,15 +11,23 @@ curated first wherever a job works on curated reviews.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewlake.operators.components import connected_components
+from reviewlake.operators.near_duplicates import near_duplicate_pairs
 from reviewlake.plans import aggregates as A
+from reviewlake.plans import approximate as P
 from reviewlake.plans import analytics as X
 from reviewlake.plans import curation as C
 from reviewlake.plans import landing as L
 from reviewlake.plans import quality as Q
 from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
-from reviewlake.sources import read_table
+from reviewlake.plans import text_model as T
+from reviewlake.plans import votes as V
+from reviewlake.session import scratch_path
+from reviewlake.sources import read_parquet, read_table, write_parquet
+from reviewlake.sources.parquet import stored_bytes
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,3 +242,66 @@ def vine_program_impact(spark, folder):
 def product_performance(spark, folder):
     star = star_tables(spark, folder)
     return R.product_performance(star["fact_reviews"], star["dim_category"], star["dim_product"])
+
+
+# Vote counts.
+def upsert_latest_votes_into_curated(spark, folder):
+    return V.upsert_latest_votes(_curated(spark, folder), read_table(spark, folder, "vote_snapshots"))
+
+
+# Approximate summaries.
+def approx_distinct_customers_by_category(spark, folder):
+    return P.approx_distinct_customers_by_category(_curated(spark, folder))
+
+
+def approx_helpful_ratio_quantiles(spark, folder):
+    return P.approx_helpful_ratio_quantiles(_curated(spark, folder))
+
+
+def approx_heavy_hitter_products(spark, folder):
+    return P.heavy_hitter_products(curated_reviews(spark, folder))
+
+
+# Graph, text similarity and text model.
+def co_review_product_components(spark, folder):
+    """Products linked through shared reviewers, each labelled with its component's smallest id.
+
+    Nodes are prefixed so that products ("0...") sort before customers
+    ("1..."); the smallest node of a component is therefore a product.
+    """
+    curated = curated_reviews(spark, folder)
+    edges = curated.select(F.concat(F.lit("1"), "customer_id").alias("a"),
+                           F.concat(F.lit("0"), "product_id").alias("b")).distinct()
+    labels = connected_components(edges).filter(F.col("node").startswith("0"))
+    products = labels.select(F.substring("node", 2, 1 << 30).alias("product_id"),
+                             F.substring("component", 2, 1 << 30).alias("component_id"))
+    sizes = products.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return products.join(sizes, "component_id").select("product_id", "component_id", "component_size")
+
+
+def near_duplicate_reviews(spark, folder):
+    curated = curated_reviews(spark, folder)
+    pairs = near_duplicate_pairs(curated, "review_id", "review_body")
+    return pairs.select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"),
+                        "similarity")
+
+
+def rating_from_text_model(spark, folder):
+    curated = curated_reviews(spark, folder)
+    return T.rating_from_text(curated, scratch_path(spark, "rating-model"))
+
+
+# Landing-zone freshness and storage.
+def data_freshness_check(spark, folder, as_of=None, max_age_hours=24.0):
+    """Folder staleness at ``as_of``; by default the moment the newest listed file landed."""
+    landed = landed_files(spark, folder)
+    if as_of is None:
+        as_of = landed.agg(F.max("landed_at")).scalar()
+    return L.data_freshness_check(landed, as_of, max_age_hours)
+
+
+def storage_footprint_report(spark, folder):
+    path = scratch_path(spark, "curated-footprint")
+    write_parquet(_curated(spark, folder), path)
+    return L.storage_footprint(landed_files(spark, folder), read_parquet(spark, path),
+                               stored_bytes(spark, path))

@@ -120,7 +120,7 @@ def data_freshness_check(landed: DataFrame, as_of: datetime | str, max_age_hours
 
     Times are compared as wall-clock values without time zone.
     """
-    check_time = F.lit(str(as_of)).cast("timestamp_ntz")
+    check_time = (as_of if not isinstance(as_of, (str, datetime)) else F.lit(str(as_of))).cast("timestamp_ntz")
     landed_at = F.col("landed_at").cast("timestamp_ntz")
     newest = (landed.filter(landed_at <= check_time)
                     .groupBy("category_folder").agg(F.max("landed_at").alias("last_landed_at")))
@@ -181,3 +181,21 @@ r AS (
   FROM c JOIN landed_files f USING (source_file))
 SELECT source_file, original_file, line_count FROM r WHERE source_file <> original_file
 """
+
+
+def storage_footprint(landed: DataFrame, curated: DataFrame, curated_bytes: int) -> DataFrame:
+    """Stored bytes of the raw files against the curated columnar table, as one row.
+
+    ``curated_bytes`` is the size of the curated table's data files (see
+    :func:`reviewlake.sources.parquet.stored_bytes`).
+    """
+    rows = curated.agg(F.count(F.lit(1))).scalar()
+    raw = landed.agg(F.count(F.lit(1)).alias("raw_files"),
+                     F.sum("size_bytes").cast("long").alias("raw_bytes"),
+                     F.count_if(F.col("content_encoding") != "gzip").alias("uncompressed_files"))
+    curated_b = F.lit(curated_bytes).cast("long")
+    return raw.select(
+        "raw_files", "uncompressed_files", "raw_bytes",
+        rows.alias("curated_rows"), curated_b.alias("curated_bytes"),
+        (F.col("raw_bytes") - curated_b).alias("bytes_saved"),
+        F.when(F.col("raw_bytes") > 0, 1 - curated_b / F.col("raw_bytes")).alias("reduction"))
