@@ -305,3 +305,20 @@ def storage_footprint_report(spark, folder):
     write_parquet(_curated(spark, folder), path)
     return L.storage_footprint(landed_files(spark, folder), read_parquet(spark, path),
                                stored_bytes(spark, path))
+
+
+def write_clustered_fact(spark, folder, database="review_star", buckets=16):
+    """Save the star schema as catalog tables: the fact bucketed by product and sorted by
+    date and category key, each dimension sorted by its key; returns the fact read back."""
+    from reviewlake.schemas import DIMENSION_KEYS
+    from reviewlake.sources.catalog import write_clustered
+
+    star = star_tables(spark, folder)
+    root = scratch_path(spark, "clustered")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, key in DIMENSION_KEYS.items():
+        write_clustered(star[name].repartitionByRange(key), f"`{database}`.`{name}`",
+                        f"{root}/{name}", sort_by=[key])
+    return write_clustered(star["fact_reviews"], f"`{database}`.`fact_reviews`", f"{root}/fact_reviews",
+                           bucket_by="product_key", sort_by=["date_key", "category_key"],
+                           buckets=buckets)

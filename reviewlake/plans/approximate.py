@@ -48,3 +48,17 @@ def heavy_hitter_products(curated: DataFrame, share: float = 0.01) -> DataFrame:
     return (per_product.filter(F.col("_n") >= total * F.lit(share))
                        .select("product_id", F.col("_n").cast("double").alias("approx_count"),
                                (F.col("_n") / total).alias("approx_share")))
+
+
+# Reference SQL (DuckDB dialect) over review_rows: the exact counts, which the
+# estimates must stay close to.
+def _heavy_hitters_sql() -> str:
+    from reviewlake.plans.curation import CURATED_REVIEWS_SQL
+    return "WITH curated AS (" + CURATED_REVIEWS_SQL + """),
+p AS (SELECT product_id, count(*) AS n FROM curated GROUP BY 1)
+SELECT product_id, CAST(n AS DOUBLE) AS approx_count, n / (SELECT count(*) FROM curated) AS approx_share
+FROM p WHERE n >= 0.01 * (SELECT count(*) FROM curated)
+"""
+
+
+HEAVY_HITTER_PRODUCTS_SQL = _heavy_hitters_sql()

@@ -199,3 +199,13 @@ def storage_footprint(landed: DataFrame, curated: DataFrame, curated_bytes: int)
         rows.alias("curated_rows"), curated_b.alias("curated_bytes"),
         (F.col("raw_bytes") - curated_b).alias("bytes_saved"),
         F.when(F.col("raw_bytes") > 0, 1 - curated_b / F.col("raw_bytes")).alias("reduction"))
+
+DATA_FRESHNESS_AT_LAST_LANDING_SQL = """
+WITH a AS (SELECT max(landed_at) AS as_of FROM landed_files),
+f AS (SELECT category_folder, max(landed_at) AS last_landed_at FROM landed_files, a
+      WHERE landed_at <= a.as_of GROUP BY 1)
+SELECT category_folder, last_landed_at,
+       CAST(epoch_us(a.as_of) - epoch_us(last_landed_at) AS DOUBLE) / 3600000000 AS hours_since,
+       CAST(epoch_us(a.as_of) - epoch_us(last_landed_at) AS DOUBLE) / 3600000000 > 24.0 AS is_stale
+FROM f, a
+"""

@@ -194,3 +194,33 @@ FROM (SELECT CASE WHEN trim({c}) <> '' THEN {c} END AS v FROM review_rows)""")
 
 
 RAW_COLUMN_PROFILE_SQL = _profile_sql()
+
+
+def _star_integrity_sql() -> str:
+    from reviewlake.plans.star import STAR_TABLES_SQL
+    dense = " + ".join(
+        f"(SELECT CASE WHEN count(*) > 0 AND (min({k}) <> 1 OR max({k}) <> count(*) "
+        f"OR count(DISTINCT {k}) <> count(*)) THEN 1 ELSE 0 END FROM {t})"
+        for t, k in [("dim_category", "category_key"), ("dim_product", "product_key"),
+                     ("dim_customer", "customer_key")])
+    dups = " + ".join(
+        f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {t} GROUP BY {k} HAVING count(*) > 1))"
+        for t, k in DIMENSION_KEYS.items())
+    unresolved = " + ".join(
+        f"(SELECT count(*) FROM fact_reviews f WHERE f.{k} IS NOT NULL "
+        f"AND NOT EXISTS (SELECT 1 FROM {t} d WHERE d.{k} = f.{k}))"
+        for t, k in DIMENSION_KEYS.items())
+    return STAR_TABLES_SQL + f"""
+SELECT 'fact_count_difference' AS check_name,
+       CAST((SELECT count(*) FROM fact_reviews) - (SELECT count(*) FROM curated) AS BIGINT) AS violations
+UNION ALL SELECT 'duplicate_fact_reviews', CAST((SELECT coalesce(sum(n), 0) FROM (
+       SELECT count(*) AS n FROM fact_reviews GROUP BY review_id HAVING count(*) > 1)) AS BIGINT)
+UNION ALL SELECT 'duplicate_dimension_keys', CAST({dups} AS BIGINT)
+UNION ALL SELECT 'non_dense_keys', CAST({dense} AS BIGINT)
+UNION ALL SELECT 'unresolved_fact_keys', CAST({unresolved} AS BIGINT)
+UNION ALL SELECT 'missing_customer_or_product_key', CAST((SELECT count(*) FROM fact_reviews
+       WHERE customer_key IS NULL OR product_key IS NULL) AS BIGINT)
+"""
+
+
+STAR_INTEGRITY_CHECKS_SQL = _star_integrity_sql()

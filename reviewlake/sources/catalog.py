@@ -81,7 +81,10 @@ def register_tables(spark: SparkSession, raw_root: str, curated_path: str,
 
     Both are views whose definition re-reads the folder each time they are
     queried, so files added later are seen without registering again. The raw
-    view applies the per-file header mapping of the TSV reader.
+    view applies the per-file header mapping of the TSV reader. It lists the
+    folder the way Spark lists a partitioned table, so data files must sit at
+    one depth (as in ``raw/<category folder>/<file>``); folder values never
+    become columns. :func:`reviewlake.sources.read_raw_tsv` reads any depth.
     """
     from reviewlake.sources.tsv import raw_tsv_sql
 

@@ -1,0 +1,103 @@
+"""Each job equals its reference SQL, run by DuckDB over the same tables.
+
+Runs on the smallest table set and on the odd copy (nulls, repeated rows,
+repeated keys) next to it.
+"""
+
+import os
+
+import pytest
+
+from reviewlake import jobs
+from reviewlake.plans import aggregates as A
+from reviewlake.plans import analytics as X
+from reviewlake.plans import approximate as P
+from reviewlake.plans import curation as C
+from reviewlake.plans import landing as L
+from reviewlake.plans import quality as Q
+from reviewlake.plans import reports as R
+from reviewlake.plans import star as S
+from reviewlake.plans import votes as V
+from tests.conftest import duck, normalized
+
+CASES = {
+    "cast_raw_fields": (jobs.cast_raw_fields, C.CAST_RAW_FIELDS_SQL),
+    "curation_funnel": (jobs.curation_funnel, C.CURATION_FUNNEL_SQL),
+    "agg_rating_by_category_year": (jobs.agg_rating_by_category_year, A.RATING_BY_CATEGORY_YEAR_SQL),
+    "agg_helpfulness_by_category": (jobs.agg_helpfulness_by_category, A.HELPFULNESS_BY_CATEGORY_SQL),
+    "agg_verified_vs_unverified": (jobs.agg_verified_vs_unverified, A.VERIFIED_VS_UNVERIFIED_SQL),
+    "agg_vine_vs_non_vine": (jobs.agg_vine_vs_non_vine, A.VINE_VS_NON_VINE_SQL),
+    "agg_top_products": (jobs.agg_top_products, A.TOP_PRODUCTS_SQL),
+    "dim_date": (jobs.dim_date, S.DIM_DATE_SQL),
+    "dim_category": (jobs.dim_category, S.DIM_CATEGORY_SQL),
+    "dim_product": (jobs.dim_product, S.DIM_PRODUCT_SQL),
+    "dim_customer": (jobs.dim_customer, S.DIM_CUSTOMER_SQL),
+    "fact_reviews": (jobs.fact_reviews, S.FACT_REVIEWS_SQL),
+    "star_integrity_checks": (jobs.star_integrity_checks, Q.STAR_INTEGRITY_CHECKS_SQL),
+    "curated_value_ranges": (jobs.curated_value_ranges, Q.CURATED_VALUE_RANGES_SQL),
+    "verified_flag_counts": (jobs.verified_flag_counts, Q.VERIFIED_FLAG_COUNTS_SQL),
+    "validate_curated_zone": (jobs.validate_curated_zone, Q.VALIDATE_CURATED_ZONE_SQL),
+    "raw_column_profile": (jobs.raw_column_profile, Q.RAW_COLUMN_PROFILE_SQL),
+    "duplicate_review_ids_report": (jobs.duplicate_review_ids_report, L.DUPLICATE_REVIEW_IDS_SQL),
+    "late_arriving_reviews": (jobs.late_arriving_reviews, L.LATE_ARRIVING_SQL),
+    "batch_landing_summary": (jobs.batch_landing_summary, L.BATCH_LANDING_SUMMARY_SQL),
+    "retried_file_detection": (jobs.retried_file_detection, L.RETRIED_FILE_DETECTION_SQL),
+    "data_freshness_check": (jobs.data_freshness_check, L.DATA_FRESHNESS_AT_LAST_LANDING_SQL),
+    "rating_distribution_by_category": (jobs.rating_distribution_by_category, X.RATING_DISTRIBUTION_SQL),
+    "voted_share_by_category": (jobs.voted_share_by_category, X.VOTED_SHARE_SQL),
+    "verified_rating_gap": (jobs.verified_rating_gap, X.VERIFIED_RATING_GAP_SQL),
+    "vine_rating_gap": (jobs.vine_rating_gap, X.VINE_RATING_GAP_SQL),
+    "helpfulness_by_rating": (jobs.helpfulness_by_rating, X.HELPFULNESS_BY_RATING_SQL),
+    "yearly_review_volume_growth": (jobs.yearly_review_volume_growth, X.YEARLY_GROWTH_SQL),
+    "monthly_rating_moving_average": (jobs.monthly_rating_moving_average, X.MONTHLY_MOVING_AVERAGE_SQL),
+    "top_products_per_category": (jobs.top_products_per_category, X.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    "top_reviewers": (jobs.top_reviewers, X.TOP_REVIEWERS_SQL),
+    "product_title_variants": (jobs.product_title_variants, X.PRODUCT_TITLE_VARIANTS_SQL),
+    "repeat_customer_product_reviews": (jobs.repeat_customer_product_reviews, X.REPEAT_CUSTOMER_PRODUCT_SQL),
+    "review_count_rollup": (jobs.review_count_rollup, X.REVIEW_COUNT_ROLLUP_SQL),
+    "verified_share_by_year": (jobs.verified_share_by_year, X.VERIFIED_SHARE_BY_YEAR_SQL),
+    "product_review_lifecycle": (jobs.product_review_lifecycle, X.PRODUCT_REVIEW_LIFECYCLE_SQL),
+    "approx_heavy_hitter_products": (jobs.approx_heavy_hitter_products, P.HEAVY_HITTER_PRODUCTS_SQL),
+    "upsert_latest_votes_into_curated": (jobs.upsert_latest_votes_into_curated, V.UPSERT_LATEST_VOTES_SQL),
+}
+
+ORDERED = {
+    "rating_trends": (jobs.rating_trends, R.RATING_TRENDS_SQL),
+    "helpfulness_analysis": (jobs.helpfulness_analysis, R.HELPFULNESS_ANALYSIS_SQL),
+    "verified_vs_unverified": (jobs.verified_vs_unverified, R.VERIFIED_VS_UNVERIFIED_REPORT_SQL),
+    "vine_program_impact": (jobs.vine_program_impact, R.VINE_PROGRAM_IMPACT_SQL),
+    "product_performance": (jobs.product_performance, R.PRODUCT_PERFORMANCE_SQL),
+}
+
+
+def _folders(data_dir):
+    folders = [os.path.join(data_dir, "sf0.001")]
+    odd = os.path.join(data_dir, "odd")
+    if os.path.isdir(odd):
+        folders.append(odd)
+    return folders
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is absent")
+    return path
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference(spark, folder, name):
+    job, sql = CASES[name]
+    got = job(spark, folder).toPandas()
+    want = duck(folder).sql(sql).df()
+    assert list(got.columns) == list(want.columns)
+    assert normalized(got.itertuples(index=False)) == normalized(want.itertuples(index=False))
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_reports_match_in_order(spark, folder, name):
+    job, sql = ORDERED[name]
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    want = [tuple(r) for r in duck(folder).sql(sql).fetchall()]
+    assert got == want
