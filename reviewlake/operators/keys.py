@@ -20,12 +20,22 @@ from reviewlake.session import shared_dir
 
 # Low bits of monotonically_increasing_id() that hold the row's index in its partition.
 _ROW_INDEX_MASK = (1 << 33) - 1
+# Up to this many rows, numbering in a single task is cheaper than range partitioning.
+SINGLE_TASK_ROWS = 100_000
 
 
 def dense_keys(df: DataFrame, order: Sequence[Column], key: str,
-               partitions: int | None = None) -> DataFrame:
-    """Add ``key``: 1..N as an int, following ``order`` (sort expressions over unique rows)."""
+               partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add ``key``: 1..N as an int, following ``order`` (sort expressions over unique rows).
+
+    The row count is checked first: a table of at most ``single_task_rows``
+    rows (such as the category dimension) is numbered by one window in one
+    task; anything larger takes the distributed path.
+    """
     spark = df.sparkSession
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(key),
+                         *df.columns)
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pinned = (df.repartitionByRange(n, *order)

@@ -21,7 +21,7 @@ def _col(c: Column | str) -> Column:
 def asc_nulls_last(c: Column | str) -> Column:
     """Order component: ascending, NULLs after every value."""
     c = _col(c)
-    return F.struct(c.isNull(), c)
+    return F.struct(c.isNull().alias("null"), c.alias("value"))
 
 
 def desc_nulls_last(c: Column | str, kind: str) -> Column:
@@ -33,20 +33,32 @@ def desc_nulls_last(c: Column | str, kind: str) -> Column:
         negated = -c
     else:
         raise ValueError(f"descending order is supported for dates and numbers, not {kind}")
-    return F.struct(c.isNull(), negated)
+    return F.struct(c.isNull().alias("null"), negated.alias("value"))
 
 
-def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  columns: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the values of ``columns`` from the row first under ``order``.
 
-    ``order`` is a list of components built with :func:`asc_nulls_last` and
-    :func:`desc_nulls_last`. Rows that tie on every component must agree on
-    ``columns`` for the result to be deterministic, so include enough
-    components to make the order total.
+    ``order`` lists column names (ascending, NULLs last) or components built
+    with :func:`asc_nulls_last` and :func:`desc_nulls_last`. A column named in
+    ``order`` is read back from the order itself, so no value is carried
+    twice through the shuffle. Rows that tie on every component must agree on
+    ``columns`` for the result to be deterministic, so make the order total.
     """
-    rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
-    payload = F.struct(*[F.col(c).alias(c) for c in columns])
-    best = F.min(F.struct(rank.alias("rank"), payload.alias("row"))).alias("best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.row.{c}").alias(c)
-                                                      for c in columns])
+    parts, covered = [], {}
+    for i, o in enumerate(order):
+        if isinstance(o, str):
+            covered[o] = f"o{i}"
+            parts.append(asc_nulls_last(o).alias(f"o{i}"))
+        else:
+            parts.append(o.alias(f"o{i}"))
+    carried = [c for c in columns if c not in covered]
+    best = F.struct(F.struct(*parts).alias("rank"),
+                    F.struct(*[F.col(c).alias(c) for c in carried]).alias("row"))
+    picked = df.groupBy(*keys).agg(F.min(best).alias("best"))
+    out = []
+    for c in columns:
+        source = f"best.rank.{covered[c]}.value" if c in covered else f"best.row.{c}"
+        out.append(F.col(source).alias(c))
+    return picked.select(*keys, *out)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions import (
     blank_to_null, helpful_ratio, parse_review_date, parse_whole_number, yes_flag,
 )
-from reviewlake.operators import asc_nulls_last, desc_nulls_last, expand_counts, pick_per_key
+from reviewlake.operators import desc_nulls_last, expand_counts, pick_per_key
 from reviewlake.schemas import CURATED_COLUMNS, MISSING_HEADLINE, RAW_COLUMNS, RAW_REVIEW_FIELDS
 
 # Fields a curated review cannot lack.
@@ -87,10 +87,10 @@ def valid_lines(typed: DataFrame) -> DataFrame:
     return typed.filter(has_required()).filter(in_range()).filter(non_negative_votes())
 
 
-def survivor_order() -> list[Column]:
+def survivor_order() -> list:
     """The total order that picks the kept line of a review id."""
-    order = [desc_nulls_last("review_date", "date")]
-    order += [asc_nulls_last(c) for c in LINE_COLUMNS if c not in ("review_id", "review_date")]
+    order: list = [desc_nulls_last("review_date", "date")]
+    order += [c for c in LINE_COLUMNS if c not in ("review_id", "review_date")]
     return order
 
 
@@ -154,9 +154,9 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
                .when((t["helpful_votes"] < 0) | (t["total_votes"] < 0), "negative_votes"))
     typed = typed.withColumn("_reason", reason)
     candidates = typed.filter(F.col("_reason").isNull())
-    order = [desc_nulls_last("_t_review_date", "date")]
-    order += [asc_nulls_last(f"_t_{c}") for c in LINE_COLUMNS if c not in ("review_id", "review_date")]
-    order += [asc_nulls_last(c) for c in RAW_COLUMNS]
+    order: list = [desc_nulls_last("_t_review_date", "date")]
+    order += [f"_t_{c}" for c in LINE_COLUMNS if c not in ("review_id", "review_date")]
+    order += list(RAW_COLUMNS)
     winners = pick_per_key(candidates, ["_t_review_id"], order, RAW_COLUMNS)
     winners = winners.select("_t_review_id", *[F.col(c).alias(f"_w_{c}") for c in RAW_COLUMNS])
     same = None

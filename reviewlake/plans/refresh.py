@@ -175,7 +175,7 @@ def merge_curated(existing: DataFrame, new_lines: DataFrame) -> DataFrame:
               .withColumn("etl_processed_at", F.current_timestamp()))
     both = existing.select(*fresh.columns).unionByName(fresh)
     payload = [c for c in C.LINE_COLUMNS if c != "review_id"] + ["etl_processed_at"]
-    order = C.survivor_order() + [F.col("etl_processed_at")]
+    order = C.survivor_order() + ["etl_processed_at"]
     kept = pick_per_key(both, ["review_id"], order, payload)
     return (kept.withColumn("helpful_ratio", helpful_ratio("helpful_votes", "total_votes"))
                 .select(*[name for name, _ in CURATED_SCHEMA]))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import date_key
-from reviewlake.operators import asc_nulls_last, dense_keys, pick_per_key
+from reviewlake.operators import dense_keys, pick_per_key
 from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.plans.curation import CURATED_REVIEWS_SQL
 
@@ -40,7 +40,7 @@ def dim_category(curated: DataFrame, partitions: int | None = None) -> DataFrame
 
 def dim_product(curated: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per product; parent and title come from its review with the smallest id."""
-    products = pick_per_key(curated, ["product_id"], [asc_nulls_last("review_id")],
+    products = pick_per_key(curated, ["product_id"], ["review_id"],
                             ["product_parent", "product_title"])
     return dense_keys(products, [F.col("product_id").asc()], "product_key", partitions).select(
         "product_key", "product_id", "product_parent", "product_title")
