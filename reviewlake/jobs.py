@@ -192,6 +192,14 @@ def product_review_lifecycle(spark, folder):
     return X.product_review_lifecycle(_curated(spark, folder))
 
 
+def review_length_by_rating(spark, folder):
+    return X.review_length_by_rating(_curated(spark, folder))
+
+
+def reviewer_cohorts(spark, folder):
+    return X.reviewer_cohorts(_curated(spark, folder))
+
+
 # Star schema.
 def dim_date(spark, folder):
     return S.dim_date(_curated(spark, folder))

@@ -194,6 +194,36 @@ def product_review_lifecycle(curated: DataFrame, window_days: int = 30) -> DataF
                        .cast("long").alias("first_30_days_count")))
 
 
+def review_length_by_rating(curated: DataFrame) -> DataFrame:
+    """Per category and star rating: reviews, mean and longest body length in words.
+
+    Shows whether unhappy reviewers write more; words are runs of non-space characters.
+    """
+    trimmed = F.trim(F.regexp_replace("review_body", r"\s+", " "))
+    words = F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, " ")))
+    return (curated.groupBy("product_category", "star_rating")
+                   .agg(F.count(F.lit(1)).alias("review_count"),
+                        F.sum(words).alias("_w"), F.max(words).cast("long").alias("max_words"))
+                   .select("product_category", "star_rating", "review_count",
+                           _mean("_w", "review_count").alias("avg_words"), "max_words"))
+
+
+def reviewer_cohorts(curated: DataFrame) -> DataFrame:
+    """Reviewers grouped by the year of their first dated review, and how many review each later year.
+
+    One row per (cohort_year, year): active_reviewers reviewed in that year, cohort_size is the
+    cohort's reviewer count. Reviews are reduced to (customer, year) pairs before the join.
+    """
+    active = (curated.filter(F.col("review_date").isNotNull())
+                     .select("customer_id", F.year("review_date").alias("year")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("year").alias("cohort_year"))
+    sizes = first.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.join(first, "customer_id")
+                  .groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("active_reviewers"))
+                  .join(sizes, "cohort_year")
+                  .select("cohort_year", "year", "active_reviewers", "cohort_size"))
+
+
 # Reference SQL (DuckDB dialect) over review_rows.
 _WITH_CURATED = "WITH curated AS (" + CURATED_REVIEWS_SQL + ")\n"
 
@@ -333,3 +363,23 @@ SELECT f.product_id, f.review_count, f.first_review_date, f.last_review_date,
           AND c.review_date < f.first_review_date + INTERVAL 30 DAY) AS first_30_days_count
 FROM f
 """
+
+REVIEW_LENGTH_BY_RATING_SQL = _WITH_CURATED + r"""
+, w AS (SELECT product_category, star_rating,
+               CASE WHEN trim(regexp_replace(review_body, '\s+', ' ', 'g')) = '' THEN 0
+                    ELSE len(string_split(trim(regexp_replace(review_body, '\s+', ' ', 'g')), ' ')) END AS words
+        FROM curated)
+SELECT product_category, star_rating, count(*) AS review_count,
+       CAST(sum(words) AS DOUBLE) / count(*) AS avg_words, CAST(max(words) AS BIGINT) AS max_words
+FROM w GROUP BY 1, 2
+"""
+
+REVIEWER_COHORTS_SQL = _WITH_CURATED + """
+, a AS (SELECT DISTINCT customer_id, CAST(year(review_date) AS INTEGER) AS year FROM curated
+        WHERE review_date IS NOT NULL),
+f AS (SELECT customer_id, min(year) AS cohort_year FROM a GROUP BY 1),
+s AS (SELECT cohort_year, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT f.cohort_year, a.year, count(*) AS active_reviewers, s.cohort_size
+FROM a JOIN f USING (customer_id) JOIN s USING (cohort_year)
+GROUP BY f.cohort_year, a.year, s.cohort_size
+"""

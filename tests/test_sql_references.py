@@ -57,6 +57,8 @@ CASES = {
     "review_count_rollup": (jobs.review_count_rollup, X.REVIEW_COUNT_ROLLUP_SQL),
     "verified_share_by_year": (jobs.verified_share_by_year, X.VERIFIED_SHARE_BY_YEAR_SQL),
     "product_review_lifecycle": (jobs.product_review_lifecycle, X.PRODUCT_REVIEW_LIFECYCLE_SQL),
+    "review_length_by_rating": (jobs.review_length_by_rating, X.REVIEW_LENGTH_BY_RATING_SQL),
+    "reviewer_cohorts": (jobs.reviewer_cohorts, X.REVIEWER_COHORTS_SQL),
     "approx_heavy_hitter_products": (jobs.approx_heavy_hitter_products, P.HEAVY_HITTER_PRODUCTS_SQL),
     "upsert_latest_votes_into_curated": (jobs.upsert_latest_votes_into_curated, V.UPSERT_LATEST_VOTES_SQL),
 }
