@@ -2,13 +2,14 @@
 
 Texts are cut into shingles (consecutive three-word sequences, lower-cased).
 Texts with exactly the same shingle set are first gathered under one
-representative, so copies never enter the hashing twice. Each representative
-gets ``bands * rows`` min-hashes (xxhash64 with one seed per hash, computed
-with higher-order functions inside the JVM); texts sharing all ``rows``
-hashes of any band become candidates, and every candidate's true Jaccard
-similarity is then computed from the shingle sets, so reported similarities
-are exact. With 20 bands of 4 rows a pair at similarity 0.9 is missed with
-probability below 1e-9.
+representative, so copies never enter the hashing twice. Each shingle is
+hashed once to a 64-bit value, and each representative gets ``bands * rows``
+min-hashes of those values (xxhash64 with one seed per hash, computed with
+higher-order functions inside the JVM); texts sharing all ``rows`` hashes of
+any band become candidates, and every candidate's true Jaccard similarity is
+then computed from the shingle sets, so reported similarities are exact.
+With 12 bands of 3 rows a pair at similarity 0.9 is missed with probability
+1 - (1 - 0.9^3)^12 < 2e-7, one at 0.5 becomes a candidate with probability 0.8.
 """
 
 from __future__ import annotations
@@ -49,12 +50,13 @@ def _seeded_hash(seed: int):
     return lambda s: F.xxhash64(s, F.lit(seed))
 
 
-def _minhashes(sets: Column, count: int) -> Column:
-    return F.array(*[F.array_min(F.transform(sets, _seeded_hash(seed))) for seed in range(count)])
+def _minhashes(hashes: Column, count: int) -> Column:
+    """``count`` min-hashes of an array of 64-bit shingle hashes."""
+    return F.array(*[F.array_min(F.transform(hashes, _seeded_hash(seed))) for seed in range(count)])
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
-                         min_words: int = 10, bands: int = 20, rows: int = 4) -> DataFrame:
+                         min_words: int = 10, bands: int = 12, rows: int = 3) -> DataFrame:
     """Pairs of different documents with shingle Jaccard similarity at least ``threshold``.
 
     Returns ``id_a`` < ``id_b`` and the exact ``similarity``.
@@ -68,7 +70,8 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     groups = keyed.groupBy("_key").agg(F.min("_id").alias("_rep"))
     members = keyed.join(groups, "_key").select("_id", "_rep")
     reps = groups.select("_rep", F.col("_key").alias("_sh"))
-    hashed = reps.select("_rep", _minhashes(F.col("_sh"), bands * rows).alias("_mh")) \
+    shingle_hashes = F.transform("_sh", lambda sh: F.xxhash64(sh))
+    hashed = reps.select("_rep", _minhashes(shingle_hashes, bands * rows).alias("_mh")) \
                  .checkpoint(eager=True)
     banded = hashed.select("_rep", F.posexplode(F.array(*[
         F.xxhash64(F.slice("_mh", b * rows + 1, rows)) for b in range(bands)])).alias("_band", "_bucket"))
