@@ -37,7 +37,8 @@ def desc_nulls_last(c: Column | str, kind: str) -> Column:
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                 columns: Sequence[str]) -> DataFrame:
+                 columns: Sequence[str], where: Column | None = None,
+                 extra: Sequence[Column] = ()) -> DataFrame:
     """One row per ``keys``: the values of ``columns`` from the row first under ``order``.
 
     ``order`` lists column names (ascending, NULLs last) or components built
@@ -45,6 +46,10 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     ``order`` is read back from the order itself, so no value is carried
     twice through the shuffle. Rows that tie on every component must agree on
     ``columns`` for the result to be deterministic, so make the order total.
+
+    With ``where``, only matching rows compete and a key without one gets
+    NULL columns; ``extra`` aggregates are computed over all rows of the key
+    in the same pass and returned after the columns.
     """
     parts, covered = [], {}
     for i, o in enumerate(order):
@@ -56,9 +61,12 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     carried = [c for c in columns if c not in covered]
     best = F.struct(F.struct(*parts).alias("rank"),
                     F.struct(*[F.col(c).alias(c) for c in carried]).alias("row"))
-    picked = df.groupBy(*keys).agg(F.min(best).alias("best"))
+    if where is not None:
+        best = F.when(where, best)
+    picked = df.groupBy(*keys).agg(F.min(best).alias("best"), *extra)
     out = []
     for c in columns:
         source = f"best.rank.{covered[c]}.value" if c in covered else f"best.row.{c}"
         out.append(F.col(source).alias(c))
-    return picked.select(*keys, *out)
+    extra_names = [c for c in picked.columns if c not in (*keys, "best")]
+    return picked.select(*keys, *out, *extra_names)

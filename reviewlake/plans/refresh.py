@@ -51,23 +51,29 @@ def curate_landing(spark: SparkSession, raw_root: str, curated_path: str,
                    processed_at: datetime | None = None) -> dict[str, int]:
     """Curate every raw file below ``raw_root`` into ``curated_path`` in one pass.
 
-    Returns the funnel counts, observed while the table is written (raw,
-    after NULL drops, after range filters), plus the rows written.
+    Returns the funnel counts (raw, after NULL drops, after range filters,
+    after deduplication) and the rows written. The counts are summed per
+    review id in the same aggregation that picks the surviving line and are
+    observed after the shuffle, in the stage that writes the table, where a
+    retried task's counts are applied once.
     """
-    raw_seen, required_seen, valid_seen = (Observation("raw"), Observation("required"),
-                                           Observation("valid"))
-    raw = read_raw_tsv(spark, raw_root).observe(raw_seen, F.count(F.lit(1)).alias("n"))
-    typed = C.type_lines(raw)
-    required = typed.filter(C.has_required()).observe(required_seen, F.count(F.lit(1)).alias("n"))
-    valid = (required.filter(C.in_range()).filter(C.non_negative_votes())
-                     .observe(valid_seen, F.count(F.lit(1)).alias("n")))
-    kept = pick_per_key(valid, ["review_id"], C.survivor_order(),
-                        [c for c in C.LINE_COLUMNS if c != "review_id"])
-    write_parquet(C.finish_curated(kept, processed_at), curated_path)
-    written = _count(spark, curated_path)
-    return {"raw_rows": raw_seen.get["n"], "after_null_drops": required_seen.get["n"],
-            "after_range_filters": valid_seen.get["n"], "after_dedup": written,
-            "final_rows": written}
+    seen = Observation("funnel")
+    typed = C.type_lines(read_raw_tsv(spark, raw_root))
+    valid = C.has_required() & C.in_range() & C.non_negative_votes()
+    per_id = pick_per_key(
+        typed, ["review_id"], C.survivor_order(), [c for c in C.LINE_COLUMNS if c != "review_id"],
+        where=valid,
+        extra=[F.count(F.lit(1)).alias("_lines"),
+               F.count_if(C.has_required()).alias("_required"),
+               F.count_if(valid).alias("_valid")])
+    kept = F.col("_valid") > 0
+    observed = per_id.observe(
+        seen, F.sum("_lines").alias("raw_rows"), F.sum("_required").alias("after_null_drops"),
+        F.sum("_valid").alias("after_range_filters"), F.count_if(kept).alias("after_dedup"))
+    write_parquet(C.finish_curated(observed.filter(kept), processed_at), curated_path)
+    counts = {k: int(v or 0) for k, v in seen.get.items()}
+    counts["final_rows"] = _count(spark, curated_path)
+    return counts
 
 
 def build_analytics_aggregates(spark: SparkSession, curated_path: str,
