@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import blank_to_null, parse_review_date
+from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.schemas import RAW_REVIEW_FIELDS
 
 
@@ -76,7 +77,7 @@ def retried_file_detection(raw: DataFrame, landed: DataFrame) -> DataFrame:
 def late_arriving_reviews(raw: DataFrame, landed: DataFrame) -> DataFrame:
     """Per batch: lines, lines dated before the previous batch landed, oldest parsed date."""
     batches = landed.groupBy("batch_id").agg(F.to_date(F.min("landed_at")).alias("_day"))
-    # One row per batch: the batch listing is small and bounded by the batch count.
+    # One row per batch; the window runs over the batch listing, not over lines.
     previous = batches.select(
         "batch_id", F.lag("_day").over(Window.orderBy("batch_id")).alias("_previous_day"))
     dated = (raw.select("source_file", parse_review_date("review_date").alias("review_date"))
@@ -84,7 +85,7 @@ def late_arriving_reviews(raw: DataFrame, landed: DataFrame) -> DataFrame:
     per_batch_day = (dated.join(landed.select("source_file", "batch_id"), "source_file")
                           .groupBy("batch_id", "review_date").agg(F.sum("_n").alias("_n")))
     late = F.col("review_date") < F.col("_previous_day")
-    stats = (per_batch_day.join(F.broadcast(previous), "batch_id")
+    stats = (per_batch_day.join(broadcast_if_small(previous), "batch_id")
                           .groupBy("batch_id")
                           .agg(F.sum("_n").alias("line_count"),
                                F.sum(F.when(late, F.col("_n"))).alias("late_line_count"),
