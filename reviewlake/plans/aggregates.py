@@ -78,7 +78,7 @@ ANALYTICS_TABLES = {
 }
 
 
-# Reference SQL (DuckDB dialect) over review_rows.
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows.
 _WITH_CURATED = "WITH curated AS (" + CURATED_REVIEWS_SQL + ")\n"
 _MEAN2 = "CAST((200 * sum(star_rating) + count(*)) // (2 * count(*)) AS DOUBLE) / 100"
 

@@ -224,7 +224,7 @@ def reviewer_cohorts(curated: DataFrame) -> DataFrame:
                   .select("cohort_year", "year", "active_reviewers", "cohort_size"))
 
 
-# Reference SQL (DuckDB dialect) over review_rows.
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows.
 _WITH_CURATED = "WITH curated AS (" + CURATED_REVIEWS_SQL + ")\n"
 
 RATING_DISTRIBUTION_SQL = _WITH_CURATED + """

@@ -50,7 +50,7 @@ def heavy_hitter_products(curated: DataFrame, share: float = 0.01) -> DataFrame:
                                (F.col("_n") / total).alias("approx_share")))
 
 
-# Reference SQL (DuckDB dialect) over review_rows: the exact counts, which the
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows: the exact counts, which the
 # estimates must stay close to.
 def _heavy_hitters_sql() -> str:
     from reviewlake.plans.curation import CURATED_REVIEWS_SQL

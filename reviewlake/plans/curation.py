@@ -173,7 +173,7 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
     return expand_counts(broken.unionByName(duplicates), "_n")
 
 
-# Reference SQL (DuckDB dialect) over a table named review_rows: the typed
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over a table named review_rows: the typed
 # lines and the curated reviews without the run-time column.
 TYPED_LINES_SQL = r"""
 SELECT

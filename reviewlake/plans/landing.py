@@ -131,7 +131,7 @@ def data_freshness_check(landed: DataFrame, as_of: datetime | str, max_age_hours
                          (hours > F.lit(float(max_age_hours))).alias("is_stale"))
 
 
-# Reference SQL (DuckDB dialect) over review_rows and landed_files.
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows and landed_files.
 _FIELDS = ", ".join(RAW_REVIEW_FIELDS)
 _PARSED_DATE = """CASE WHEN regexp_full_match(trim(review_date), '[0-9]{4}(-[0-9]{1,2}){0,2}')
        THEN try_cast(split_part(trim(review_date), '-', 1)

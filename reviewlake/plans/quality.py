@@ -138,7 +138,7 @@ def star_integrity_checks(curated: DataFrame, star: dict[str, DataFrame]) -> Dat
             .unionByName(row("missing_customer_or_product_key", missing)))
 
 
-# Reference SQL (DuckDB dialect) over review_rows.
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows.
 def _with_curated() -> str:
     from reviewlake.plans.curation import CURATED_REVIEWS_SQL
     return "WITH curated AS (" + CURATED_REVIEWS_SQL + ")\n"

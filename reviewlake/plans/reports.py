@@ -97,7 +97,7 @@ def run_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-# Reference SQL (DuckDB dialect) over review_rows, through the star tables.
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows, through the star tables.
 
 _MEAN2 = "CAST((200 * sum(f.star_rating) + count(*)) // (2 * count(*)) AS DOUBLE) / 100"
 

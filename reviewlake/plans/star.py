@@ -95,7 +95,7 @@ def build_star(curated: DataFrame, partitions: int | None = None) -> dict[str, D
     }
 
 
-# Reference SQL (DuckDB dialect) over review_rows: curated reviews, then the star tables.
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows: curated reviews, then the star tables.
 STAR_TABLES_SQL = "WITH curated AS (" + CURATED_REVIEWS_SQL + r"""),
 dim_date AS (
   SELECT CAST(year(review_date) * 10000 + month(review_date) * 100 + day(review_date) AS INTEGER) AS date_key,

@@ -36,7 +36,7 @@ def upsert_latest_votes(curated: DataFrame, snapshots: DataFrame) -> DataFrame:
         "review_id", "helpful_votes", "total_votes", "helpful_ratio", "votes_as_of")
 
 
-# Reference SQL (DuckDB dialect) over review_rows and vote_snapshots.
+# Check SQL (DuckDB dialect), an independent statement of the result used by the tests, over review_rows and vote_snapshots.
 def _sql() -> str:
     from reviewlake.plans.curation import CURATED_REVIEWS_SQL
     return "WITH curated AS (" + CURATED_REVIEWS_SQL + """),

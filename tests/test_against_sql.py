@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same tables.
+"""Each job equals its check SQL, run by DuckDB over the same tables.
 
 Runs on the smallest table set and on the odd copy (nulls, repeated rows,
 repeated keys) next to it.
@@ -89,7 +89,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, folder, name):
+def test_matches_sql(spark, folder, name):
     job, sql = CASES[name]
     got = job(spark, folder).toPandas()
     want = duck(folder).sql(sql).df()

@@ -1,4 +1,4 @@
-"""Jobs without an exact reference: checked against brute force, exact counts or held-out accuracy."""
+"""Jobs without an exact SQL statement: checked against brute force, exact counts or held-out accuracy."""
 
 import os
 
