@@ -31,8 +31,11 @@ from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
 from reviewlake.schemas import CURATED_SCHEMA, STAR_TABLES, ddl
 from reviewlake.sources.catalog import bulk_load, create_star_tables
+from reviewlake.sources.buckets import (
+    bucket_of, dump_manifest, load_manifest, read_buckets, write_buckets,
+)
 from reviewlake.sources.parquet import (
-    list_names, read_marker, read_parquet, write_marker, write_parquet,
+    list_names, read_marker_text, read_parquet, write_marker, write_parquet,
 )
 from reviewlake.sources.tsv import read_raw_tsv
 
@@ -157,18 +160,19 @@ def full_refresh(spark: SparkSession, raw_root: str, out_root: str, database: st
 
 
 # Incremental curation.
-def _committed(spark: SparkSession, state_root: str) -> tuple[int, str | None, str | None]:
-    """Latest committed batch, its curated folder and its processed-files folder."""
+# Hash buckets of the incrementally maintained curated table.
+CURATED_BUCKETS = 64
+
+
+def _committed(spark: SparkSession, state_root: str) -> tuple[int, dict[int, str], str | None]:
+    """Latest committed batch, its bucket manifest and its processed-files folder."""
     commits = [n for n in list_names(spark, f"{state_root}/_commits") if n.isdigit()]
     if not commits:
-        return 0, None, None
+        return 0, {}, None
     latest = max(commits, key=int)
-    curated, processed = read_marker(spark, f"{state_root}/_commits/{latest}").split("\t")
-    return int(latest), curated, processed
-
-
-def _empty_curated(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ddl(CURATED_SCHEMA))
+    text = read_marker_text(spark, f"{state_root}/_commits/{latest}")
+    processed, _, manifest = text.partition("\n")
+    return int(latest), load_manifest(manifest), processed
 
 
 def merge_curated(existing: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -188,10 +192,13 @@ def merge_curated(existing: DataFrame, new_lines: DataFrame) -> DataFrame:
 
 
 def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, state_root: str,
-                     batch: int) -> None:
-    """Apply one batch: read its files not yet processed, merge them, commit a new version."""
+                     batch: int, buckets: int = CURATED_BUCKETS) -> None:
+    """Apply one batch: read its files not yet processed, merge them, commit a new version.
+
+    Only the hash buckets holding the batch's review ids are read and rewritten.
+    """
     root = state_root.rstrip("/")
-    done, curated_dir, processed_dir = _committed(spark, root)
+    done, manifest, processed_dir = _committed(spark, root)
     if done >= batch:
         return
     processed = (read_parquet(spark, processed_dir) if processed_dir
@@ -200,20 +207,27 @@ def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, stat
                   .join(processed.select("source_file"), "source_file", "left_anti"))
     # The file names of one batch: a listing the size of the batch, not of the data.
     files = [r["source_file"] for r in todo.select("source_file").collect()]
-    existing = read_parquet(spark, curated_dir) if curated_dir else _empty_curated(spark)
-    merged = merge_curated(existing, read_raw_tsv(spark, raw_root, files=files))
+    # Parsed once and kept for this batch's passes; recomputed from the files if lost.
+    new_lines = read_raw_tsv(spark, raw_root, files=files).cache()
+    # At most ``buckets`` values.
+    touched = [r[0] for r in C.valid_lines(C.type_lines(new_lines))
+               .select(bucket_of("review_id", buckets)).distinct().collect()]
+    existing = read_buckets(spark, manifest, ddl(CURATED_SCHEMA), touched)
+    merged = merge_curated(existing, new_lines)
     attempt = uuid.uuid4().hex[:8]
-    new_curated = f"{root}/curated_b{batch:05d}_{attempt}"
+    new_manifest = write_buckets(merged, "review_id", buckets,
+                                 f"{root}/curated_b{batch:05d}_{attempt}", manifest, touched)
     new_processed = f"{root}/processed_b{batch:05d}_{attempt}"
-    write_parquet(merged, new_curated)
     write_parquet(processed.unionByName(todo), new_processed)
-    write_marker(spark, f"{root}/_commits/{batch:05d}", f"{new_curated}\t{new_processed}")
+    write_marker(spark, f"{root}/_commits/{batch:05d}",
+                 new_processed + "\n" + dump_manifest(new_manifest))
+    new_lines.unpersist()
 
 
 def curate_incrementally(spark: SparkSession, raw_root: str, landed: DataFrame, state_root: str,
-                         batches: Sequence[int]) -> DataFrame:
+                         batches: Sequence[int], buckets: int = CURATED_BUCKETS) -> DataFrame:
     """Apply ``batches`` in order and return the curated table as of the last committed batch."""
     for batch in batches:
-        curate_increment(spark, raw_root, landed, state_root, batch)
-    _, curated_dir, _ = _committed(spark, state_root.rstrip("/"))
-    return read_parquet(spark, curated_dir) if curated_dir else _empty_curated(spark)
+        curate_increment(spark, raw_root, landed, state_root, batch, buckets)
+    _, manifest, _ = _committed(spark, state_root.rstrip("/"))
+    return read_buckets(spark, manifest, ddl(CURATED_SCHEMA))

@@ -1,0 +1,56 @@
+"""Versioned, hash-bucketed Parquet state for upserts without a table format.
+
+Rows are spread over a fixed number of buckets by a hash of their key. Each
+update writes only the buckets it touches into a fresh folder and records,
+in a manifest, which folder holds the current copy of every bucket. Readers
+take the folders the manifest names, so an update costs the touched buckets,
+not the whole table, and nothing is ever overwritten or deleted: a stopped
+update leaves an unreferenced folder and the previous manifest in force.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET_COLUMN = "_bucket"
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
+
+
+def dump_manifest(manifest: dict[int, str]) -> str:
+    return "\n".join(f"{b}\t{folder}" for b, folder in sorted(manifest.items()))
+
+
+def load_manifest(text: str) -> dict[int, str]:
+    manifest = {}
+    for line in text.splitlines():
+        if line.strip():
+            b, folder = line.split("\t", 1)
+            manifest[int(b)] = folder
+    return manifest
+
+
+def read_buckets(spark: SparkSession, manifest: dict[int, str], schema: str,
+                 which: list[int] | None = None) -> DataFrame:
+    """The rows of the chosen buckets (all by default) as one DataFrame."""
+    chosen = sorted(manifest) if which is None else sorted(b for b in which if b in manifest)
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    paths = [f"{manifest[b]}/{BUCKET_COLUMN}={b}" for b in chosen]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(df: DataFrame, key: str, buckets: int, folder: str,
+                  manifest: dict[int, str], touched: list[int]) -> dict[int, str]:
+    """Write ``df`` (rows of the ``touched`` buckets only) to ``folder``; return the new manifest."""
+    (df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+       .repartition(BUCKET_COLUMN)
+       .write.partitionBy(BUCKET_COLUMN).parquet(folder))
+    updated = dict(manifest)
+    for b in touched:
+        updated[b] = folder
+    return updated

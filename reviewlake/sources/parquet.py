@@ -73,3 +73,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
         if not name.startswith(("_", ".")) and "/_" not in status.getPath().toString():
             total += status.getLen()
     return total
+
+
+def read_marker_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file written with :func:`write_marker`."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)

@@ -7,10 +7,12 @@ lines are mapped through their headers, typed and filtered, then merged into
 the curated table by review id under the same survivor rule as the batch job,
 so the result does not depend on how files fall into micro-batches.
 
-The curated table and the rating-by-category-and-year aggregate are kept as
-versioned folders with a commit file per micro-batch. The aggregate is
+The curated table is kept as hash-bucketed versioned state (see
+:mod:`reviewlake.sources.buckets`): a micro-batch reads and rewrites only the
+buckets holding its review ids. The rating-by-category-and-year aggregate is
 updated by differences: the rows a batch replaced are subtracted and their
-replacements added, so its cost follows the batch, not the table. A batch
+replacements added. So the cost of a micro-batch follows the batch, not the
+table. A commit file per micro-batch names the current folders; a batch
 replayed after a failure finds its commit file and is skipped.
 """
 
@@ -25,18 +27,28 @@ from reviewlake.functions import half_up_mean
 from reviewlake.plans import curation as C
 from reviewlake.plans.refresh import merge_curated
 from reviewlake.schemas import CURATED_SCHEMA, ddl
-from reviewlake.sources.parquet import list_names, path_exists, read_marker, read_parquet, write_marker
+from reviewlake.sources.buckets import (
+    bucket_of, dump_manifest, load_manifest, read_buckets, write_buckets,
+)
+from reviewlake.sources.parquet import (
+    list_names, path_exists, read_marker_text, read_parquet, write_marker,
+)
 from reviewlake.sources.tsv import lines_to_fields, qualified_path
 
 _AGG_SCHEMA = "product_category string, year int, _n bigint, _s bigint"
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
+# Hash buckets of the streamed curated table.
+CURATED_BUCKETS = 64
+
+
+def _latest(spark: SparkSession, root: str) -> tuple[dict[int, str], str | None]:
     commits = [n for n in list_names(spark, f"{root}/_commits") if n.isdigit()]
     if not commits:
-        return None, None
-    curated, agg = read_marker(spark, f"{root}/_commits/{max(commits, key=int)}").split("\t")
-    return curated, agg
+        return {}, None
+    text = read_marker_text(spark, f"{root}/_commits/{max(commits, key=int)}")
+    agg, _, manifest = text.partition("\n")
+    return load_manifest(manifest), agg
 
 
 def _rating_contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -45,23 +57,25 @@ def _rating_contributions(rows: DataFrame, sign: int) -> DataFrame:
                        (F.col("star_rating") * sign).cast("bigint").alias("_s"))
 
 
-def _apply_batch(spark: SparkSession, root: str, root_path: str, batch: DataFrame, epoch: int) -> None:
+def _apply_batch(spark: SparkSession, root: str, root_path: str, batch: DataFrame, epoch: int,
+                 buckets: int) -> None:
     marker = f"{root}/_commits/{epoch:012d}"
     if path_exists(spark, marker):
         return
-    curated_dir, agg_dir = _latest(spark, root)
-    previous = read_parquet(spark, curated_dir) if curated_dir else spark.createDataFrame(
-        [], ddl(CURATED_SCHEMA))
+    manifest, agg_dir = _latest(spark, root)
     previous_agg = read_parquet(spark, agg_dir) if agg_dir else spark.createDataFrame([], _AGG_SCHEMA)
-    raw = lines_to_fields(batch, root_path)
-    merged = merge_curated(previous, raw)
+    # Parsed once and kept for this batch's several passes; recomputed from the files if lost.
+    raw = lines_to_fields(batch, root_path).cache()
+    fresh_ids = C.valid_lines(C.type_lines(raw)).select("review_id").distinct()
+    # At most ``buckets`` values.
+    touched = [r[0] for r in fresh_ids.select(bucket_of("review_id", buckets)).distinct().collect()]
+    previous = read_buckets(spark, manifest, ddl(CURATED_SCHEMA), touched)
     attempt = uuid.uuid4().hex[:8]
-    new_curated = f"{root}/curated_e{epoch:012d}_{attempt}"
-    merged.write.parquet(new_curated)
-    current = read_parquet(spark, new_curated)
-    touched = C.valid_lines(C.type_lines(raw)).select("review_id").distinct()
-    removed = previous.join(touched, "review_id", "left_semi")
-    added = current.join(touched, "review_id", "left_semi")
+    new_manifest = write_buckets(merge_curated(previous, raw), "review_id", buckets,
+                                 f"{root}/curated_e{epoch:012d}_{attempt}", manifest, touched)
+    current = read_buckets(spark, new_manifest, ddl(CURATED_SCHEMA), touched)
+    removed = previous.join(fresh_ids, "review_id", "left_semi")
+    added = current.join(fresh_ids, "review_id", "left_semi")
     combined = (previous_agg.unionByName(_rating_contributions(removed, -1))
                 .unionByName(_rating_contributions(added, 1)))
     new_agg_rows = (combined.groupBy("product_category", "year")
@@ -69,11 +83,12 @@ def _apply_batch(spark: SparkSession, root: str, root_path: str, batch: DataFram
                     .filter(F.col("_n") != 0))
     new_agg = f"{root}/rating_e{epoch:012d}_{attempt}"
     new_agg_rows.write.parquet(new_agg)
-    write_marker(spark, marker, f"{new_curated}\t{new_agg}")
+    write_marker(spark, marker, new_agg + "\n" + dump_manifest(new_manifest))
+    raw.unpersist()
 
 
 def run_curation_stream(spark: SparkSession, landing_root: str, state_root: str,
-                        files_per_batch: int = 4) -> None:
+                        files_per_batch: int = 4, buckets: int = CURATED_BUCKETS) -> None:
     """Take in every file now in ``landing_root`` as a stream of micro-batches, then stop."""
     root = state_root.rstrip("/")
     root_path = qualified_path(spark, landing_root)
@@ -81,7 +96,8 @@ def run_curation_stream(spark: SparkSession, landing_root: str, state_root: str,
                   .option("recursiveFileLookup", "true").text(landing_root)
                   .select("value", F.col("_metadata.file_path").alias("_path")))
     query = (lines.writeStream
-             .foreachBatch(lambda batch, epoch: _apply_batch(spark, root, root_path, batch, epoch))
+             .foreachBatch(lambda batch, epoch: _apply_batch(spark, root, root_path, batch, epoch,
+                                                             buckets))
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -89,9 +105,8 @@ def run_curation_stream(spark: SparkSession, landing_root: str, state_root: str,
 
 def streamed_curated(spark: SparkSession, state_root: str) -> DataFrame:
     """The curated table as of the last committed micro-batch."""
-    curated_dir, _ = _latest(spark, state_root.rstrip("/"))
-    return read_parquet(spark, curated_dir) if curated_dir else spark.createDataFrame(
-        [], ddl(CURATED_SCHEMA))
+    manifest, _ = _latest(spark, state_root.rstrip("/"))
+    return read_buckets(spark, manifest, ddl(CURATED_SCHEMA))
 
 
 def streamed_rating_by_category_year(spark: SparkSession, state_root: str) -> DataFrame:
