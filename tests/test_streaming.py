@@ -70,3 +70,21 @@ def test_vote_streams_match_batch_answers(spark, scratch):
     got = sorted((r["window_start"], r["snapshot_count"], r["review_count"]) for r in hours.collect())
     assert got == [(t(2014, 12, 31, 23), 1, 1), (t(2015, 1, 1, 10), 1, 1), (t(2015, 1, 2, 8), 1, 1),
                    (t(2015, 1, 3, 9), 1, 1)]
+
+
+def test_stream_resumes_with_files_landed_after_a_restart(spark, scratch):
+    landing = f"{scratch}/landing"
+    base = dt.datetime(2015, 2, 1).timestamp()
+    _file(f"{landing}/raw/c=A/f1.tsv.gz", [_review("R1", "3", "2015-01-01"), _review("R2", "4", "2015-01-02")], base)
+    state = f"{scratch}/state"
+    SC.run_curation_stream(spark, landing, state, files_per_batch=1)
+    assert SC.streamed_curated(spark, state).count() == 2
+    # New files land while the stream is down: one replaces R2, one adds R3.
+    _file(f"{landing}/raw/c=A/f2.tsv.gz", [_review("R2", "1", "2015-03-01")], base + 10)
+    _file(f"{landing}/raw/c=A/f3.tsv.gz", [_review("R3", "5", "2015-03-02", cat="Games")], base + 20)
+    SC.run_curation_stream(spark, landing, state, files_per_batch=1)
+    got = {r["review_id"]: r["star_rating"] for r in SC.streamed_curated(spark, state).collect()}
+    assert got == {"R1": 3, "R2": 1, "R3": 5}
+    agg = sorted((tuple(r) for r in SC.streamed_rating_by_category_year(spark, state).collect()), key=repr)
+    want = A.agg_rating_by_category_year(C.curate_reviews(read_raw_tsv(spark, landing)))
+    assert agg == sorted((tuple(r) for r in want.collect()), key=repr)
