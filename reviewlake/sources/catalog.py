@@ -81,14 +81,18 @@ def register_tables(spark: SparkSession, raw_root: str, curated_path: str,
 
     Both are views whose definition re-reads the folder each time they are
     queried, so files added later are seen without registering again. The raw
-    view applies the per-file header mapping of the TSV reader. It lists the
+    view applies the per-file header mapping of the TSV reader and holds the
+    15 review fields as strings. It lists the
     folder the way Spark lists a partitioned table, so data files must sit at
     one depth (as in ``raw/<category folder>/<file>``); folder values never
     become columns. :func:`reviewlake.sources.read_raw_tsv` reads any depth.
     """
+    from reviewlake.schemas import RAW_REVIEW_FIELDS
     from reviewlake.sources.tsv import raw_tsv_sql
 
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{raw_view}` AS {raw_tsv_sql(spark, raw_root)}")
+    fields = ", ".join(f"`{f}`" for f in RAW_REVIEW_FIELDS)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{raw_view}` AS "
+              f"SELECT {fields} FROM ({raw_tsv_sql(spark, raw_root)})")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{curated_view}` AS "
               f"SELECT * FROM parquet.`{curated_path}`")
 

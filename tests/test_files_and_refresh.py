@@ -68,8 +68,9 @@ def test_registered_views_see_new_files(spark, scratch):
     _write(f"{landing}/raw/product_category=Wireless/late.tsv.gz", list(RAW_REVIEW_FIELDS),
            [[_line(review_id="R9")[c] for c in RAW_REVIEW_FIELDS]])
     assert spark.table("raw_t").count() == 5
+    assert spark.table("raw_t").columns == list(RAW_REVIEW_FIELDS)
     assert sorted(tuple(r) for r in spark.table("raw_t").collect()) == sorted(
-        tuple(r) for r in read_raw_tsv(spark, landing).collect())
+        tuple(r) for r in read_raw_tsv(spark, landing).drop("source_file").collect())
 
 
 def test_full_refresh_is_repeatable_after_a_stop(spark, scratch):
