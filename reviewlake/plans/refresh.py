@@ -16,6 +16,7 @@ re-applies a file.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
@@ -41,6 +42,8 @@ from reviewlake.sources.tsv import read_raw_tsv
 
 REFRESH_STEPS = ("curate", "aggregates", "star_staging", "warehouse")
 
+log = logging.getLogger(__name__)
+
 
 class RefreshStopped(RuntimeError):
     """Raised when a refresh is asked to stop after a given step."""
@@ -76,6 +79,7 @@ def curate_landing(spark: SparkSession, raw_root: str, curated_path: str,
     write_parquet(C.finish_curated(observed.filter(kept), processed_at), curated_path)
     counts = {k: int(v or 0) for k, v in seen.get.items()}
     counts["final_rows"] = _count(spark, curated_path)
+    log.info("curation funnel for %s: %s", raw_root, counts)
     return counts
 
 

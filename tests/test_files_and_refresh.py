@@ -118,3 +118,16 @@ def test_incremental_equals_one_shot(spark, scratch, data_dir):
     cols = [c for c in want.columns if c != "etl_processed_at"]
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
     assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_clustered_fact_groups_by_product_without_a_shuffle(spark, data_dir):
+    from reviewlake import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    fact = jobs.write_clustered_fact(spark, folder, database="clustered_t", buckets=4)
+    assert fact.count() == jobs.fact_reviews(spark, folder).count()
+    grouped = fact.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"))
+    grouped.collect()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert sum(r["n"] for r in grouped.collect()) == fact.count()
