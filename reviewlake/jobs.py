@@ -51,13 +51,22 @@ def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return S.build_star(curated_reviews(spark, folder))
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the Parquet table ``name`` in a fresh folder below the shared folder
+    and return the table as stored."""
+    path = scratch_path(spark, name)
+    write_parquet(df, path)
+    return read_parquet(spark, path)
+
+
 # Raw lines and curation.
 def cast_raw_fields(spark, folder):
     return C.cast_raw_fields(raw_lines(spark, folder))
 
 
 def rejected_raw_rows(spark, folder):
-    return C.rejected_raw_rows(raw_lines(spark, folder))
+    """Rejected lines with their reason, written to a quarantine table."""
+    return stored(spark, C.rejected_raw_rows(raw_lines(spark, folder)), "quarantine")
 
 
 def curation_funnel(spark, folder):
@@ -95,23 +104,23 @@ def _curated(spark, folder):
 
 
 def agg_rating_by_category_year(spark, folder):
-    return A.agg_rating_by_category_year(_curated(spark, folder))
+    return stored(spark, A.agg_rating_by_category_year(_curated(spark, folder)), "agg_rating_by_category_year")
 
 
 def agg_helpfulness_by_category(spark, folder):
-    return A.agg_helpfulness_by_category(_curated(spark, folder))
+    return stored(spark, A.agg_helpfulness_by_category(_curated(spark, folder)), "agg_helpfulness_by_category")
 
 
 def agg_verified_vs_unverified(spark, folder):
-    return A.agg_verified_vs_unverified(_curated(spark, folder))
+    return stored(spark, A.agg_verified_vs_unverified(_curated(spark, folder)), "agg_verified_vs_unverified")
 
 
 def agg_vine_vs_non_vine(spark, folder):
-    return A.agg_vine_vs_non_vine(_curated(spark, folder))
+    return stored(spark, A.agg_vine_vs_non_vine(_curated(spark, folder)), "agg_vine_vs_non_vine")
 
 
 def agg_top_products(spark, folder):
-    return A.agg_top_products(_curated(spark, folder))
+    return stored(spark, A.agg_top_products(_curated(spark, folder)), "agg_top_products")
 
 
 # Validation of the curated zone.
@@ -202,23 +211,29 @@ def reviewer_cohorts(spark, folder):
 
 # Star schema.
 def dim_date(spark, folder):
-    return S.dim_date(_curated(spark, folder))
+    return stored(spark, S.dim_date(_curated(spark, folder)), "dim_date")
 
 
 def dim_category(spark, folder):
-    return S.dim_category(_curated(spark, folder))
+    return stored(spark, S.dim_category(_curated(spark, folder)), "dim_category")
 
 
 def dim_product(spark, folder):
-    return S.dim_product(_curated(spark, folder))
+    return stored(spark, S.dim_product(_curated(spark, folder)), "dim_product")
 
 
 def dim_customer(spark, folder):
-    return S.dim_customer(_curated(spark, folder))
+    return stored(spark, S.dim_customer(_curated(spark, folder)), "dim_customer")
 
 
 def fact_reviews(spark, folder):
-    return star_tables(spark, folder)["fact_reviews"]
+    """The fact, keyed by dimensions written in the same run, written as a staged table."""
+    curated = curated_reviews(spark, folder)
+    dims = {"dim_customer": stored(spark, S.dim_customer(curated), "dim_customer"),
+            "dim_product": stored(spark, S.dim_product(curated), "dim_product"),
+            "dim_category": stored(spark, S.dim_category(curated), "dim_category")}
+    fact = S.fact_reviews(curated, dims["dim_customer"], dims["dim_product"], dims["dim_category"])
+    return stored(spark, fact, "fact_reviews")
 
 
 def star_integrity_checks(spark, folder):
