@@ -302,6 +302,23 @@ def co_review_product_components(spark, folder):
     return products.join(sizes, "component_id").select("product_id", "component_id", "component_size")
 
 
+def _components_sql() -> str:
+    from reviewlake.plans.curation import CURATED_REVIEWS_SQL
+    return "WITH RECURSIVE curated AS (" + CURATED_REVIEWS_SQL + """),
+e AS (SELECT DISTINCT customer_id, product_id FROM curated),
+pp AS (SELECT DISTINCT a.product_id AS p, b.product_id AS q FROM e a JOIN e b USING (customer_id)),
+r(p, l) AS (SELECT DISTINCT product_id, product_id FROM e
+            UNION SELECT pp.q, r.l FROM r JOIN pp ON r.p = pp.p),
+c AS (SELECT p AS product_id, min(l) AS component_id FROM r GROUP BY p)
+SELECT product_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM c
+"""
+
+
+# Check SQL (DuckDB dialect) for product components, used by the tests; it pairs every
+# reviewer's products, so it suits small tables only.
+CO_REVIEW_COMPONENTS_SQL = _components_sql()
+
+
 def near_duplicate_reviews(spark, folder):
     curated = curated_reviews(spark, folder)
     pairs = near_duplicate_pairs(curated, "review_id", "review_body")

@@ -62,3 +62,4 @@ FROM p WHERE n >= 0.01 * (SELECT count(*) FROM curated)
 
 
 HEAVY_HITTER_PRODUCTS_SQL = _heavy_hitters_sql()
+

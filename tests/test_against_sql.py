@@ -60,6 +60,7 @@ CASES = {
     "review_length_by_rating": (jobs.review_length_by_rating, X.REVIEW_LENGTH_BY_RATING_SQL),
     "reviewer_cohorts": (jobs.reviewer_cohorts, X.REVIEWER_COHORTS_SQL),
     "approx_heavy_hitter_products": (jobs.approx_heavy_hitter_products, P.HEAVY_HITTER_PRODUCTS_SQL),
+    "co_review_product_components": (jobs.co_review_product_components, jobs.CO_REVIEW_COMPONENTS_SQL),
     "upsert_latest_votes_into_curated": (jobs.upsert_latest_votes_into_curated, V.UPSERT_LATEST_VOTES_SQL),
 }
 
