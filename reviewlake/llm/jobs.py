@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import language, packing, passages, simhash
+from reviewlake.llm import byte_bpe, language, packing, passages, simhash, token_counts
 from reviewlake.session import shared_dir
 from reviewlake.sources import read_table
 
@@ -55,3 +55,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of what they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    coded = byte_bpe.encode_and_decode(docs, tokenizer("byte_bpe_multi_50k.tiktoken"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    vocabulary = token_counts.read_vocabulary(tokenizer("piece_bpe_32k.model"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_words", "n_tokens")
