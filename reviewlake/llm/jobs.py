@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, language, packing, passages, simhash, token_counts
+from reviewlake.llm import byte_bpe, code_search, exact_search, language, packing, passages, simhash, token_counts
 from reviewlake.session import shared_dir
 from reviewlake.sources import read_table
 
@@ -71,3 +71,13 @@ def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = token_counts.read_vocabulary(tokenizer("piece_bpe_32k.model"))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_words", "n_tokens")
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector the ten others with the highest integer inner product."""
+    return exact_search.nearest_by_product(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector about the twenty nearest others, by inner product."""
+    return code_search.nearest_by_codes(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
