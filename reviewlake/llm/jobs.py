@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, code_search, exact_search, language, packing, passages, simhash, token_counts
+from reviewlake.llm import byte_bpe, code_search, exact_search, html_text, language, packing, passages, simhash, token_counts
 from reviewlake.session import shared_dir
 from reviewlake.sources import read_table
 
@@ -81,3 +81,9 @@ def highest_products(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector about the twenty nearest others, by inner product."""
     return code_search.nearest_by_codes(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = html_text.extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
