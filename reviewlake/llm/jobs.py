@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, code_search, exact_search, html_text, language, packing, passages, simhash, token_counts
+from reviewlake.llm import byte_bpe, code_search, exact_search, html_text, language, packing, passages, scoring, simhash, token_counts
 from reviewlake.session import shared_dir
 from reviewlake.sources import read_table
 
@@ -87,3 +87,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = html_text.extract_main_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a language model learned from nine tenths of them."""
+    shared_dir(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return scoring.score_documents(docs.withColumn("held_out", remainder_of("doc_id", 10) == 0), "held_out")
