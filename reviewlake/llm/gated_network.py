@@ -146,7 +146,7 @@ class Network:
         np.add.at(grads["embedding"], words[:, :-1].ravel(), flat @ w["input"].T)
         return grads, state, loss * scale
 
-    def train(self, words: np.ndarray, streams: int = 64, window: int = 24, rate: float = 0.01, passes: int = 2) -> float:
+    def train(self, words: np.ndarray, streams: int = 64, window: int = 24, rate: float = 0.01, passes: int = 1) -> float:
         """Adam over one long sequence, read as parallel streams. Returns the mean loss of the last tenth."""
         length = len(words) // streams
         table, losses = words[:length * streams].reshape(streams, length), []

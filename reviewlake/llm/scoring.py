@@ -138,7 +138,7 @@ class CorpusModel:
 
 
 def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text",
-                    sample_documents: int = 3000) -> DataFrame:
+                    sample_documents: int = 2000) -> DataFrame:
     """Every document's log10 probability, learned from the documents that ``held_out`` is false for.
 
     Columns: ``key``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
