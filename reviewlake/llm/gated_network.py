@@ -146,14 +146,17 @@ class Network:
         np.add.at(grads["embedding"], words[:, :-1].ravel(), flat @ w["input"].T)
         return grads, state, loss * scale
 
-    def train(self, words: np.ndarray, streams: int = 64, window: int = 24, rate: float = 0.01, passes: int = 1) -> float:
-        """Adam over one long sequence, read as parallel streams. Returns the mean loss of the last tenth."""
+    def train(self, words: np.ndarray, streams: int = 64, window: int = 24, rate: float = 0.01,
+              least_updates: int = 600) -> float:
+        """Adam over one long sequence, read as parallel streams, and read again until there have been
+        ``least_updates``. Returns the mean loss of the last tenth."""
         length = len(words) // streams
+        passes = -(-least_updates // max(1, (length - 1) // window))
         table, losses = words[:length * streams].reshape(streams, length), []
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         updates = passes * max(0, (length - 1) // window)
-        for _ in range(passes):
+        for _ in range(passes if length > window else 0):
             state = np.zeros((streams, len(self.weights["state"])), np.float32)
             for at in range(0, length - window, window):
                 grads, state, loss = self.gradients(table[:, at:at + window + 1], state)
