@@ -52,10 +52,15 @@ def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the Parquet table ``name`` in a fresh folder below the shared folder
-    and return the table as stored."""
+    """Write ``df`` as the catalog table ``name``, replacing the previous one, and return it as stored.
+
+    The rows go to a fresh folder below the shared folder and the table then points there: readers of the
+    previous table keep their files, and a job that stops partway leaves the previous table in force.
+    """
     path = scratch_path(spark, name)
     write_parquet(df, path)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")  # an external table: its files stay
+    spark.catalog.createTable(name, path, source="parquet")
     return read_parquet(spark, path)
 
 
@@ -173,6 +178,10 @@ def monthly_rating_moving_average(spark, folder):
     return X.monthly_rating_moving_average(_curated(spark, folder))
 
 
+def category_rating_drift(spark, folder):
+    return X.category_rating_drift(_curated(spark, folder))
+
+
 def top_products_per_category(spark, folder):
     return X.top_products_per_category(_curated(spark, folder))
 
@@ -238,7 +247,8 @@ def fact_reviews(spark, folder):
 
 def star_integrity_checks(spark, folder):
     curated = curated_reviews(spark, folder)
-    return Q.star_integrity_checks(curated, S.build_star(curated))
+    staged = {name: stored(spark, table, name) for name, table in S.build_star(curated).items()}
+    return Q.star_integrity_checks(curated, staged)
 
 
 # Reports.
@@ -269,7 +279,9 @@ def product_performance(spark, folder):
 
 # Vote counts.
 def upsert_latest_votes_into_curated(spark, folder):
-    return V.upsert_latest_votes(_curated(spark, folder), read_table(spark, folder, "vote_snapshots"))
+    """The curated table rewritten with each review's latest vote counts, as stored."""
+    merged = V.upsert_latest_votes(_curated(spark, folder), read_table(spark, folder, "vote_snapshots"))
+    return stored(spark, merged, "curated_reviews")
 
 
 # Approximate summaries.

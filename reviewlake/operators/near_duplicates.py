@@ -8,8 +8,9 @@ min-hashes of those values (xxhash64 with one seed per hash, computed with
 higher-order functions inside the JVM); texts sharing all ``rows`` hashes of
 any band become candidates, and every candidate's true Jaccard similarity is
 then computed from the shingle sets, so reported similarities are exact.
-With 12 bands of 3 rows a pair at similarity 0.9 is missed with probability
-1 - (1 - 0.9^3)^12 < 2e-7, one at 0.5 becomes a candidate with probability 0.8.
+With 20 bands of 5 rows a pair at similarity 0.9 is missed with probability
+(1 - 0.9^5)^20 < 2e-8 and one at 0.8 with 4e-4, while one at 0.2 becomes a
+candidate with probability 0.006, so candidates grow like the pairs reported.
 """
 
 from __future__ import annotations
@@ -39,12 +40,6 @@ def shingles(word_array: Column | str, size: int = 3) -> Column:
         lambda i: F.lower(F.concat_ws(" ", F.slice(w, i, size)))))
 
 
-def word_count(text: Column | str) -> Column:
-    c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(F.regexp_replace(c, WORD_SEPARATOR, " "))
-    return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, " ")))
-
-
 def _seeded_hash(seed: int):
     # One-argument function: transform() would pass the element index as a second one.
     return lambda s: F.xxhash64(s, F.lit(seed))
@@ -56,7 +51,7 @@ def _minhashes(hashes: Column, count: int) -> Column:
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
-                         min_words: int = 10, bands: int = 12, rows: int = 3) -> DataFrame:
+                         min_words: int = 10, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of different documents with shingle Jaccard similarity at least ``threshold``.
 
     Returns ``id_a`` < ``id_b`` and the exact ``similarity``.

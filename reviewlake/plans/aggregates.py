@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import half_up_mean, half_up_ratio_mean, rounded_ratio_units
-from reviewlake.functions.measures import RATIO_UNITS
 from reviewlake.plans.curation import CURATED_REVIEWS_SQL
 
+# Fixed-point scale for sums of ratios.
+RATIO_SUM_UNITS = 10 ** 18
+
 
 def _rating_measures():
     return [F.sum("star_rating").alias("_s"), F.count(F.lit(1)).alias("review_count")]
@@ -30,16 +32,21 @@ def agg_rating_by_category_year(curated: DataFrame) -> DataFrame:
 
 def agg_helpfulness_by_category(curated: DataFrame) -> DataFrame:
     """Mean helpfulness ratio of voted reviews and count of all reviews, per category."""
-    units = F.when(F.col("total_votes") > 0,
-                   rounded_ratio_units("helpful_votes", "total_votes", RATIO_UNITS))
-    return (curated.groupBy("product_category")
-                   .agg(F.sum(units).alias("_units"),
-                        F.count(units).alias("_voted"),
-                        F.count(F.lit(1)).alias("review_count"))
-                   .select("product_category",
-                           half_up_ratio_mean("_units", "_voted", RATIO_UNITS, 2)
-                           .alias("avg_helpful_ratio"),
-                           "review_count"))
+    # Ratios with equal denominators add up exactly, so votes are summed per number of total votes
+    # first. Each of those sums may then be rounded by half a unit of 1e-18; one unit more per sum
+    # makes a mean that lies on a rounding boundary round up, as it must.
+    by_total = (curated.groupBy("product_category", "total_votes")
+                       .agg(F.sum("helpful_votes").alias("_helpful"), F.count(F.lit(1)).alias("_n")))
+    voted = F.col("total_votes") > 0
+    units = F.when(voted, rounded_ratio_units("_helpful", "total_votes", RATIO_SUM_UNITS) + 1)
+    return (by_total.groupBy("product_category")
+                    .agg(F.sum(units).alias("_units"),
+                         F.coalesce(F.sum(F.when(voted, F.col("_n"))), F.lit(0)).alias("_voted"),
+                         F.sum("_n").alias("review_count"))
+                    .select("product_category",
+                            half_up_ratio_mean("_units", "_voted", RATIO_SUM_UNITS, 2)
+                            .alias("avg_helpful_ratio"),
+                            "review_count"))
 
 
 def _rating_by_flag(curated: DataFrame, flag: str) -> DataFrame:
@@ -89,16 +96,19 @@ FROM curated GROUP BY 1, 2
 """
 
 HELPFULNESS_BY_CATEGORY_SQL = _WITH_CURATED + """
-, units AS (
-  SELECT product_category,
+, by_total AS (
+  SELECT product_category, total_votes, sum(helpful_votes) AS helpful, count(*) AS n
+  FROM curated GROUP BY 1, 2),
+units AS (
+  SELECT product_category, n, CASE WHEN total_votes > 0 THEN n END AS voted,
          CASE WHEN total_votes > 0
-              THEN (CAST(helpful_votes AS HUGEINT) * 2000000000000 + total_votes) // (2 * total_votes)
+              THEN (CAST(helpful AS HUGEINT) * 2000000000000000000 + total_votes) // (2 * total_votes) + 1
          END AS q
-  FROM curated)
+  FROM by_total)
 SELECT product_category,
-       CAST((sum(q) * 200 + count(q) * 1000000000000) // (count(q) * 2000000000000) AS DOUBLE) / 100
+       CAST((sum(q) * 200 + sum(voted) * 1000000000000000000) // (sum(voted) * 2000000000000000000) AS DOUBLE) / 100
          AS avg_helpful_ratio,
-       count(*) AS review_count
+       CAST(sum(n) AS BIGINT) AS review_count
 FROM units GROUP BY 1
 """
 

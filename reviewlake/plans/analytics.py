@@ -99,6 +99,32 @@ def monthly_rating_moving_average(curated: DataFrame) -> DataFrame:
          / F.sum("review_count").over(trailing).cast("double")).alias("trailing_12m_avg"))
 
 
+def category_rating_drift(curated: DataFrame) -> DataFrame:
+    """Months whose mean rating is over two standard errors from that of the twelve months before.
+
+    The comparison is made on integer sums, so a distance of exactly two standard errors never counts.
+    """
+    stars = F.col("star_rating").cast("decimal(38,0)")
+    monthly = (_dated(curated)
+               .groupBy("product_category", F.trunc("review_date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("review_count"), F.sum(stars).alias("_s"),
+                    F.sum(stars * stars).alias("_q")))
+    index = F.year("month") * 12 + F.month("month")
+    before = Window.partitionBy("product_category").orderBy(index).rangeBetween(-12, -1)
+    whole = lambda c: F.col(c).cast("decimal(38,0)")
+    m, n = whole("review_count"), whole("_bn")
+    spread = n * whole("_bq") - whole("_bs") * whole("_bs")  # n (n - 1) times the variance
+    distance = whole("_s") * n - whole("_bs") * m
+    return (monthly.withColumn("_bn", F.sum("review_count").over(before))
+            .withColumn("_bs", F.sum("_s").over(before)).withColumn("_bq", F.sum("_q").over(before))
+            .filter(F.col("_bn") >= 2)
+            .filter(distance * distance * (n - 1) > m * n * spread * 4)
+            .select("product_category", "month", "review_count",
+                    _mean("_s", "review_count").alias("avg_rating"), _mean("_bs", "_bn").alias("baseline_avg"),
+                    F.sqrt(spread.cast("double") / F.col("_bn") / (F.col("_bn") - 1) / F.col("review_count"))
+                    .alias("standard_error")))
+
+
 def top_products_per_category(curated: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-reviewed products of each category, ranked, with mean rating."""
     per_product = (curated.filter(F.col("product_category").isNotNull())
@@ -298,6 +324,21 @@ SELECT a.product_category, a.month, a.review_count, CAST(a.s AS DOUBLE) / a.revi
 FROM m a
 """
 
+CATEGORY_RATING_DRIFT_SQL = _WITH_CURATED + """
+, d AS (
+  SELECT product_category, CAST(date_trunc('month', review_date) AS DATE) AS month, star_rating AS r
+  FROM curated WHERE product_category IS NOT NULL AND review_date IS NOT NULL),
+m AS (SELECT product_category, month, count(*) AS k, avg(r) AS a FROM d GROUP BY 1, 2),
+b AS (
+  SELECT m.product_category, m.month, k, a, avg(d.r) AS ba, stddev_samp(d.r) AS sd
+  FROM m JOIN d ON d.product_category = m.product_category
+              AND d.month >= m.month - INTERVAL 12 MONTH AND d.month < m.month
+  GROUP BY ALL HAVING count(*) >= 2)
+SELECT product_category, month, k AS review_count, a AS avg_rating, ba AS baseline_avg,
+       sd / sqrt(k) AS standard_error
+FROM b WHERE abs(a - ba) > 2 * sd / sqrt(k) + 1e-12
+"""
+
 TOP_PRODUCTS_PER_CATEGORY_SQL = _WITH_CURATED + """
 , p AS (
   SELECT product_category, product_id, count(*) AS review_count, sum(star_rating) AS s

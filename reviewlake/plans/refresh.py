@@ -169,14 +169,13 @@ CURATED_BUCKETS = 64
 
 
 def _committed(spark: SparkSession, state_root: str) -> tuple[int, dict[int, str], str | None]:
-    """Latest committed batch, its bucket manifest and its processed-files folder."""
+    """Number of the latest commit, its bucket manifest and its processed-files folder."""
     commits = [n for n in list_names(spark, f"{state_root}/_commits") if n.isdigit()]
-    if not commits:
-        return 0, {}, None
-    latest = max(commits, key=int)
-    text = read_marker_text(spark, f"{state_root}/_commits/{latest}")
-    processed, _, manifest = text.partition("\n")
-    return int(latest), load_manifest(manifest), processed
+    for latest in sorted(commits, key=int, reverse=True):
+        processed, _, manifest = read_marker_text(spark, f"{state_root}/_commits/{latest}").partition("\n")
+        if processed:  # an empty file, as a stop during a write could leave it, is no commit
+            return int(latest), load_manifest(manifest), processed
+    return 0, {}, None
 
 
 def merge_curated(existing: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -202,15 +201,15 @@ def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, stat
     Only the hash buckets holding the batch's review ids are read and rewritten.
     """
     root = state_root.rstrip("/")
-    done, manifest, processed_dir = _committed(spark, root)
-    if done >= batch:
-        return
+    _, manifest, processed_dir = _committed(spark, root)
     processed = (read_parquet(spark, processed_dir) if processed_dir
                  else spark.createDataFrame([], "source_file string, batch_id bigint"))
     todo = (landed.filter(F.col("batch_id") == batch).select("source_file", "batch_id")
                   .join(processed.select("source_file"), "source_file", "left_anti"))
     # The file names of one batch: a listing the size of the batch, not of the data.
     files = [r["source_file"] for r in todo.select("source_file").collect()]
+    if not files:
+        return
     # Parsed once and kept for this batch's passes; recomputed from the files if lost.
     new_lines = read_raw_tsv(spark, raw_root, files=files).cache()
     # At most ``buckets`` values.
@@ -223,7 +222,8 @@ def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, stat
                                  f"{root}/curated_b{batch:05d}_{attempt}", manifest, touched)
     new_processed = f"{root}/processed_b{batch:05d}_{attempt}"
     write_parquet(processed.unionByName(todo), new_processed)
-    write_marker(spark, f"{root}/_commits/{batch:05d}",
+    taken = [int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit()]
+    write_marker(spark, f"{root}/_commits/{max(taken, default=0) + 1:05d}",
                  new_processed + "\n" + dump_manifest(new_manifest))
     new_lines.unpersist()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,21 +47,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file in one call; it appears whole or not at all for readers."""
+    """Create a small text file that appears whole or not at all.
+
+    It is written under a hidden name first and then renamed. Raises if ``path`` exists.
+    """
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        hpath.getParent(), f".{hpath.getName()}-{uuid.uuid4().hex[:8]}")
+    out = fs.create(hidden, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    text = reader.readLine()
-    reader.close()
-    return text or ""
+    if fs.exists(hpath) or not fs.rename(hidden, hpath):
+        raise FileExistsError(path)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -5,7 +5,10 @@ with a header line that names its columns; files may order the columns
 differently. Spark's CSV reader binds every file to one header, so the files
 are read as text lines instead: each line is split on tabs, the header line
 of each file is found by its content, and every data line takes its values
-by name through its own file's header. Quotes are ordinary characters, an
+by name through its own file's header. A header may hold further columns and
+any letter case; a file with lines but no header that names every field is an
+error. The headers, one row per file, are broadcast after a size check, so the
+lines themselves are not shuffled. Quotes are ordinary characters, an
 empty field reads as NULL and folder names never become columns.
 """
 
@@ -16,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.schemas import RAW_REVIEW_FIELDS
 
 
@@ -35,8 +39,10 @@ def _relative_to(path_col: str, root_path: str):
     """The part of each file URI below ``root_path``; URIs elsewhere are kept whole."""
     bare = F.regexp_replace(F.col(path_col), _URI_HEAD, "")
     prefix = root_path + "/"
-    return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)) \
-            .otherwise(F.col(path_col))
+    below = F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)) \
+             .otherwise(F.col(path_col))
+    # File URIs escape spaces and the like; a plus sign stands for itself.
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
 def read_raw_tsv(spark: SparkSession, root: str,
@@ -67,14 +73,16 @@ def lines_to_fields(lines: DataFrame, root_path: str,
     Every file must be wholly inside ``lines``, as in a scan or a file-stream micro-batch.
     """
     split = lines.select(F.split("value", "\t", -1).alias("_fields"), "_path")
-    names = F.array_sort(F.array(*[F.lit(f) for f in fields]))
-    is_header = F.array_sort(F.col("_fields")) == names
-    headers = split.filter(is_header).select("_path", F.col("_fields").alias("_header")) \
-                   .dropDuplicates(["_path"])
-    data = split.filter(~is_header).join(headers, "_path")
+    names = F.array(*[F.lit(f.lower()) for f in fields])
+    lowered = F.transform("_fields", lambda name: F.lower(F.trim(name)))
+    is_header = (F.size("_fields") >= len(fields)) & (F.size(F.array_except(names, lowered)) == 0)
+    headers = split.filter(is_header).groupBy("_path").agg(F.min(lowered).alias("_header"))
+    data = split.filter(~is_header).join(broadcast_if_small(headers), "_path", "left")
+    data = data.filter(F.when(F.col("_header").isNotNull(), True).otherwise(
+        F.raise_error(F.concat(F.lit("no header with all review fields in "), "_path")).cast("boolean")))
 
     def field(name: str):
-        value = F.get(F.col("_fields"), F.array_position(F.col("_header"), name) - 1)
+        value = F.get(F.col("_fields"), F.array_position(F.col("_header"), name.lower()) - 1)
         return F.when(value != "", value).alias(name)
 
     return data.select(*[field(f) for f in fields],
@@ -89,21 +97,23 @@ def raw_tsv_sql(spark: SparkSession, root: str,
     is queried, so newly landed files are included.
     """
     prefix = qualified_path(spark, root) + "/"
-    names = ", ".join(f"'{f}'" for f in fields)
-    is_header = f"array_sort(f) = array_sort(array({names}))"
+    names = ", ".join(f"'{f.lower()}'" for f in fields)
+    lowered = "transform(f, x -> lower(trim(x)))"
+    is_header = f"size(array_except(array({names}), {lowered})) = 0"
     values = ",\n  ".join(
-        f"CASE WHEN get(l.f, array_position(h.h, '{f}') - 1) <> '' "
-        f"THEN get(l.f, array_position(h.h, '{f}') - 1) END AS `{f}`" for f in fields)
+        f"CASE WHEN get(l.f, array_position(h.h, '{f.lower()}') - 1) <> '' "
+        f"THEN get(l.f, array_position(h.h, '{f.lower()}') - 1) END AS `{f}`" for f in fields)
     return f"""
 WITH lines AS (
-  SELECT split(value, '\\t', -1) AS f, _metadata.file_path AS p FROM text.`{root}`),
+  SELECT split(value, '\\t', -1) AS f, _metadata.file_path AS p FROM text.`{root}` WITH (recursiveFileLookup = true)),
 headers AS (
-  SELECT p, first(f) AS h FROM lines WHERE {is_header} GROUP BY p)
+  SELECT p, min({lowered}) AS h FROM lines WHERE {is_header} GROUP BY p)
 SELECT
   {values},
-  CASE WHEN startswith(regexp_replace(l.p, '{_URI_HEAD}', ''), '{prefix}')
-       THEN substring(regexp_replace(l.p, '{_URI_HEAD}', ''), {len(prefix) + 1}) ELSE l.p END
+  url_decode(replace(CASE WHEN startswith(regexp_replace(l.p, '{_URI_HEAD}', ''), '{prefix}')
+       THEN substring(regexp_replace(l.p, '{_URI_HEAD}', ''), {len(prefix) + 1}) ELSE l.p END, '+', '%2B'))
     AS source_file
-FROM lines l JOIN headers h ON l.p = h.p
-WHERE NOT ({is_header.replace('(f)', '(l.f)')})
+FROM lines l LEFT JOIN headers h ON l.p = h.p
+WHERE NOT ({is_header.replace('(f,', '(l.f,')})
+  AND (h.h IS NOT NULL OR CAST(raise_error('no header with all review fields in ' || l.p) AS BOOLEAN))
 """

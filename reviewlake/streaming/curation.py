@@ -44,11 +44,11 @@ CURATED_BUCKETS = 64
 
 def _latest(spark: SparkSession, root: str) -> tuple[dict[int, str], str | None]:
     commits = [n for n in list_names(spark, f"{root}/_commits") if n.isdigit()]
-    if not commits:
-        return {}, None
-    text = read_marker_text(spark, f"{root}/_commits/{max(commits, key=int)}")
-    agg, _, manifest = text.partition("\n")
-    return load_manifest(manifest), agg
+    for latest in sorted(commits, key=int, reverse=True):
+        agg, _, manifest = read_marker_text(spark, f"{root}/_commits/{latest}").partition("\n")
+        if agg:
+            return load_manifest(manifest), agg
+    return {}, None
 
 
 def _rating_contributions(rows: DataFrame, sign: int) -> DataFrame:

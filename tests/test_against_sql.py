@@ -28,6 +28,7 @@ CASES = {
     "agg_verified_vs_unverified": (jobs.agg_verified_vs_unverified, A.VERIFIED_VS_UNVERIFIED_SQL),
     "agg_vine_vs_non_vine": (jobs.agg_vine_vs_non_vine, A.VINE_VS_NON_VINE_SQL),
     "agg_top_products": (jobs.agg_top_products, A.TOP_PRODUCTS_SQL),
+    "category_rating_drift": (jobs.category_rating_drift, X.CATEGORY_RATING_DRIFT_SQL),
     "dim_date": (jobs.dim_date, S.DIM_DATE_SQL),
     "dim_category": (jobs.dim_category, S.DIM_CATEGORY_SQL),
     "dim_product": (jobs.dim_product, S.DIM_PRODUCT_SQL),

@@ -131,3 +131,44 @@ def test_clustered_fact_groups_by_product_without_a_shuffle(spark, data_dir):
     plan = grouped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert sum(r["n"] for r in grouped.collect()) == fact.count()
+
+
+def test_reader_takes_columns_by_name_and_keeps_paths(spark, scratch):
+    header = ["Extra", *(f.upper() for f in RAW_REVIEW_FIELDS)]
+    _write(f"{scratch}/raw/a b+c/x.tsv.gz", header, [["?", *_line().values()]])
+    row = read_raw_tsv(spark, scratch).collect()[0]
+    assert row["source_file"] == "raw/a b+c/x.tsv.gz"
+    assert [row[f] for f in RAW_REVIEW_FIELDS] == [_line()[f] for f in RAW_REVIEW_FIELDS]
+
+
+def test_reader_names_a_file_without_a_header(spark, scratch):
+    _landing(scratch)
+    _write(f"{scratch}/raw/bad.tsv.gz", list(RAW_REVIEW_FIELDS)[:-1], [["x"] * 14])
+    with pytest.raises(Exception, match="no header with all review fields in .*bad.tsv.gz"):
+        read_raw_tsv(spark, scratch).collect()
+
+
+def test_late_files_and_broken_commits(spark, scratch):
+    root, state = f"{scratch}/landing", f"{scratch}/state"
+    _landing(root)
+    names = ["raw/product_category=Video_Games/a.tsv.gz", "raw/product_category=Video_Games/deep/b.tsv.gz"]
+    landed = spark.createDataFrame([(names[0], 1)], "source_file string, batch_id bigint")
+    assert refresh.curate_incrementally(spark, root, landed, state, [1], buckets=2).count() == 1
+    # A stop while a commit was written must not count as a commit.
+    open(f"{state}/_commits/00002", "w").close()
+    late = spark.createDataFrame([(n, 1) for n in names], "source_file string, batch_id bigint")
+    for _ in range(2):
+        got = refresh.curate_incrementally(spark, root, late, state, [1], buckets=2)
+        assert {r["review_id"] for r in got.collect()} == {"R1", "R3"}
+
+
+def test_helpfulness_means_on_rounding_boundaries(spark):
+    from reviewlake.plans.aggregates import agg_helpfulness_by_category
+
+    votes = {"thirds": [(1, 3)] * 3 + [(0, 1)] * 5,  # 1/8 = 0.125
+             "mixed": [(1, 2), (1, 3), (1, 6)] + [(0, 4)] * 5 + [(0, 0)],
+             "none": [(0, 0)]}
+    rows = [(c, h, t) for c, pairs in votes.items() for h, t in pairs]
+    got = agg_helpfulness_by_category(spark.createDataFrame(
+        rows, "product_category string, helpful_votes int, total_votes int")).collect()
+    assert {tuple(r) for r in got} == {("thirds", 0.13, 8), ("mixed", 0.13, 9), ("none", None, 1)}

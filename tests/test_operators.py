@@ -12,10 +12,9 @@ def test_dense_keys_equal_global_row_number(spark):
     rng = random.Random(7)
     ids = sorted({str(rng.randint(0, 10 ** 7)) for _ in range(3000)})
     df = spark.createDataFrame([(i,) for i in ids], "id string").repartition(5)
-    ranged = dense_keys(df, [F.col("id").asc()], "k", partitions=6, single_task_rows=0)
-    small = dense_keys(df, [F.col("id").asc()], "k")
+    ranged = dense_keys(df, [F.col("id").asc()], "k", partitions=6)
     got = {r["id"]: r["k"] for r in ranged.collect()}
-    assert got == {r["id"]: r["k"] for r in small.collect()}
+    assert got == {r["id"]: r["k"] for r in dense_keys(df, [F.col("id").asc()], "k").collect()}
     want = {r["id"]: r["k"] for r in df.select("id", F.row_number().over(Window.orderBy("id")).alias("k")).collect()}
     assert got == want
     assert sorted(got.values()) == list(range(1, len(ids) + 1))
