@@ -12,8 +12,10 @@ Defined results: a null or empty text is a document of only the end token.
 
 from __future__ import annotations
 
+import struct
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -41,9 +43,10 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class WordEncoder:
-    """Token ids of whole texts by a tokenizer that treats words apart, with a bounded word cache.
+class WordEncoder(dict):
+    """Token ids of whole texts by a tokenizer that treats words apart.
 
+    As a dictionary it holds the ids of words met before, as unsigned little-endian 32-bit numbers.
     ``spec`` is the tokenizer's JSON. Words of Latin letters go to its merge model directly; all
     others, whose normal form may differ, go through the whole tokenizer.
     """
@@ -53,16 +56,16 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = {chr(b): c for b, c in byte_letters().items()}
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if max(word) < "İ":
             ids = [t.id for piece in PIECE.findall(word.lower())
                    for t in self.model.tokenize(piece if piece.isascii() and piece.isprintable() else "".join(
                        self.letters[c] for c in piece.encode().decode("latin-1")))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def ids(self, text: str | None) -> bytes:
         """The ids as unsigned little-endian 32-bit numbers."""
@@ -70,12 +73,15 @@ class WordEncoder:
             return b""
         if SEPARATORS.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words, known = text.split(), self.known
-        for word in set(words).difference(known):
-            known[word] = self._encode(word)
-        return b"".join(map(known.__getitem__, words))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(spec: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share the words met."""
+    return WordEncoder(spec)
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, sweeps: int = 200) -> np.ndarray:
@@ -172,7 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
     kind = source.schema["doc"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec)
+        encoder = shared_encoder(spec)
         number = TaskContext.get().partitionId() << 40
         carried: list[tuple] = []  # of the last sequence: document, its tokens, start, ids
 
