@@ -55,16 +55,24 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.pieces: dict[str, bytes] = {}
         self.letters = {chr(b): c for b, c in byte_letters().items()}
 
     def __missing__(self, word: str) -> bytes:
         if max(word) < "İ":
-            ids = [t.id for piece in PIECE.findall(word.lower())
-                   for t in self.model.tokenize(piece if piece.isascii() and piece.isprintable() else "".join(
-                       self.letters[c] for c in piece.encode().decode("latin-1")))]
+            found = b"".join([self.pieces.get(piece) or self._merge(piece) for piece in PIECE.findall(word.lower())])
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
+
+    def _merge(self, piece: str) -> bytes:
+        """Ids of one piece; the same word in capitals or before a comma shares them."""
+        shown = piece if piece.isascii() and piece.isprintable() else "".join(
+            [self.letters[c] for c in piece.encode().decode("latin-1")])
+        ids = [t.id for t in self.model.tokenize(shown)]
+        self.pieces[piece] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def ids(self, text: str | None) -> bytes:
@@ -75,6 +83,7 @@ class WordEncoder(dict):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) > CACHED_WORDS:
             self.clear()
+            self.pieces.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
 
@@ -84,14 +93,14 @@ def shared_encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
-def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, sweeps: int = 200) -> np.ndarray:
+def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, sweeps: int = 200, tolerance: float = 1e-3) -> np.ndarray:
     """The x >= 0 with the smallest ``|a x - b|``, by minimising over one coordinate after another."""
     gram, pull, x = a.T @ a, a.T @ b, np.zeros(a.shape[1])
     for _ in range(sweeps):
         before = x.copy()
         for i in range(len(x)):
             x[i] = max(0.0, x[i] + (pull[i] - gram[i] @ x) / gram[i, i])
-        if np.abs(x - before).max() < 1e-3:
+        if np.abs(x - before).max() < tolerance:
             break
     return x
 
@@ -118,7 +127,7 @@ def pack(lengths: list[int], size: int) -> tuple[list[list[tuple[int, int, int]]
     for piece in rests:
         by_bin[-(-piece[2] * BINS // size) - 1].append(piece)
     combinations = fillings()
-    counts = nonnegative_least_squares(combinations, np.array([len(b) for b in by_bin], float))
+    counts = nonnegative_least_squares(combinations, np.array([len(b) for b in by_bin], float), tolerance=0.1)
     combined = []
     for column in np.argsort(-counts, kind="stable"):
         takes = combinations[:, column].astype(int)
