@@ -25,8 +25,10 @@ from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
 from reviewlake.plans import text_model as T
 from reviewlake.plans import votes as V
+from reviewlake.schemas import DIMENSION_KEYS
 from reviewlake.session import scratch_path
 from reviewlake.sources import read_parquet, read_table, write_parquet
+from reviewlake.sources.catalog import point_table, write_clustered
 from reviewlake.sources.parquet import stored_bytes
 
 
@@ -59,8 +61,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(spark, name)
     write_parquet(df, path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")  # an external table: its files stay
-    spark.catalog.createTable(name, path, source="parquet")
+    point_table(spark, name, path)
     return read_parquet(spark, path)
 
 
@@ -251,30 +252,37 @@ def star_integrity_checks(spark, folder):
     return Q.star_integrity_checks(curated, staged)
 
 
-# Reports.
+# Reports. Each looks up only the keys it uses.
+def _report_tables(spark, folder, with_products=False):
+    curated = curated_reviews(spark, folder)
+    categories = S.dim_category(curated)
+    products = S.dim_product(curated) if with_products else None
+    return S.fact_reviews(curated, None, products, categories), categories, products, S.dim_date(curated)
+
+
 def rating_trends(spark, folder):
-    star = star_tables(spark, folder)
-    return R.rating_trends(star["fact_reviews"], star["dim_category"], star["dim_date"])
+    fact, categories, _, dates = _report_tables(spark, folder)
+    return R.rating_trends(fact, categories, dates)
 
 
 def helpfulness_analysis(spark, folder):
-    star = star_tables(spark, folder)
-    return R.helpfulness_analysis(star["fact_reviews"], star["dim_category"])
+    fact, categories, *_ = _report_tables(spark, folder)
+    return R.helpfulness_analysis(fact, categories)
 
 
 def verified_vs_unverified(spark, folder):
-    star = star_tables(spark, folder)
-    return R.verified_vs_unverified(star["fact_reviews"], star["dim_category"])
+    fact, categories, *_ = _report_tables(spark, folder)
+    return R.verified_vs_unverified(fact, categories)
 
 
 def vine_program_impact(spark, folder):
-    star = star_tables(spark, folder)
-    return R.vine_program_impact(star["fact_reviews"], star["dim_category"])
+    fact, categories, *_ = _report_tables(spark, folder)
+    return R.vine_program_impact(fact, categories)
 
 
 def product_performance(spark, folder):
-    star = star_tables(spark, folder)
-    return R.product_performance(star["fact_reviews"], star["dim_category"], star["dim_product"])
+    fact, categories, products, _ = _report_tables(spark, folder, with_products=True)
+    return R.product_performance(fact, categories, products)
 
 
 # Vote counts.
@@ -362,9 +370,6 @@ def storage_footprint_report(spark, folder):
 def write_clustered_fact(spark, folder, database="review_star", buckets=16):
     """Save the star schema as catalog tables: the fact bucketed by product and sorted by
     date and category key, each dimension sorted by its key; returns the fact read back."""
-    from reviewlake.schemas import DIMENSION_KEYS
-    from reviewlake.sources.catalog import write_clustered
-
     star = star_tables(spark, folder)
     root = scratch_path(spark, "clustered")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

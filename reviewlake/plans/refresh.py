@@ -3,15 +3,17 @@
 The full refresh runs four steps in one application: curate the landing
 folder into the curated table, write the five analytics tables, stage the
 star schema (dimensions written first, the fact built from the written
-dimensions) and load the typed warehouse tables. Every output is replaced, so
-running again after a stop, or twice, leaves exactly the tables of one clean
-run; Spark's commit protocol keeps the files of an unfinished write hidden.
-
-Incremental curation keeps versioned state: for each batch it writes a new
-curated table and a new list of processed files under fresh folder names,
-then records both in a small commit file. A stop before the commit file
-leaves the previous version in force, so a restart neither loses nor
-re-applies a file.
+dimensions) and load the typed warehouse tables. Each run writes to a fresh
+folder below the output folder. Once a step is complete, the catalog tables of
+its results are pointed there, so a run that stops leaves the previous tables
+whole, and running again, or twice, gives exactly the tables of one clean run.
+Earlier runs' folders stay until their owner removes them.
+
+Incremental curation appends each batch's surviving lines to the curated state
+and picks the survivor per review id when the table is read, so a batch costs
+what the batch holds. Now and then the appended parts are merged into one. A
+commit file per batch names the folders in force, together with the list of
+files taken in, so a restart neither loses nor re-applies a file.
 """
 
 from __future__ import annotations
@@ -31,13 +33,11 @@ from reviewlake.plans import curation as C
 from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
 from reviewlake.schemas import CURATED_SCHEMA, STAR_TABLES, ddl
-from reviewlake.sources.catalog import bulk_load, create_star_tables
-from reviewlake.sources.buckets import (
-    bucket_of, dump_manifest, load_manifest, read_buckets, write_buckets,
-)
-from reviewlake.sources.parquet import (
-    list_names, read_marker_text, read_parquet, write_marker, write_parquet,
+from reviewlake.sources.catalog import (
+    FACT_BUCKETS, bulk_load, create_star_tables, point_table, publish_star_tables,
 )
+from reviewlake.sources.parquet import read_parquet, write_parquet
+from reviewlake.sources.parts import commit, latest_commit, read_folders
 from reviewlake.sources.tsv import read_raw_tsv
 
 REFRESH_STEPS = ("curate", "aggregates", "star_staging", "warehouse")
@@ -114,34 +114,49 @@ def build_star_staging(spark: SparkSession, curated_path: str, stage_root: str,
     return counts
 
 
-def load_star_warehouse(spark: SparkSession, stage_root: str, database: str,
-                        warehouse_root: str) -> dict[str, int]:
-    """Create the typed tables and load the staged dimensions, then the fact; rows per table."""
-    create_star_tables(spark, database, warehouse_root)
+def load_star_warehouse(spark: SparkSession, stage_root: str, database: str, warehouse_root: str,
+                        fact_buckets: int = FACT_BUCKETS) -> dict[str, int]:
+    """Load the staged dimensions, then the fact, into typed tables below ``warehouse_root``.
+
+    The tables take their names only when all are loaded; until then those of an
+    earlier load stay in force. Returns the rows per table.
+    """
+    loading = "_loading"
+    create_star_tables(spark, database, warehouse_root, fact_buckets, suffix=loading)
     for name in STAR_TABLES:
-        bulk_load(read_parquet(spark, f"{stage_root.rstrip('/')}/{name}"), database, name)
+        bulk_load(read_parquet(spark, f"{stage_root.rstrip('/')}/{name}"), database, name, loading, fact_buckets)
+    publish_star_tables(spark, database, loading)
     return {name: spark.table(f"`{database}`.`{name}`").count() for name in STAR_TABLES}
 
 
 def run_star_reports(spark: SparkSession, database: str, out_root: str) -> DataFrame:
-    """Run the five reports on the loaded tables and store each, in order, as one result file."""
+    """Run the five reports on the loaded tables and store each, in order, as one result file.
+
+    Every result is a table of the database, named after its report.
+    """
     star = {name: spark.table(f"`{database}`.`{name}`") for name in STAR_TABLES}
+    run = f"{out_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     rows = []
     for name, report in R.run_reports(star).items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        write_parquet(report.coalesce(1), path)
+        path = f"{run}/{name}"
+        # A report has a row per category and year at most, or its first ten rows.
+        numbered = report.withColumn("_place", F.monotonically_increasing_id())
+        write_parquet(numbered.repartition(1).sortWithinPartitions("_place").drop("_place"), path)
+        point_table(spark, f"`{database}`.`{name}`", path)
         rows.append((name, _count(spark, path)))
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
 def full_refresh(spark: SparkSession, raw_root: str, out_root: str, database: str,
-                 until: str | None = None, processed_at: datetime | None = None) -> DataFrame:
+                 until: str | None = None, processed_at: datetime | None = None,
+                 fact_buckets: int = FACT_BUCKETS) -> DataFrame:
     """Rerun everything from the raw files; one row per written table with its row count.
 
+    The curated, analytics and star tables are then found by name in ``database``.
     ``until`` names the last step to run (see ``REFRESH_STEPS``); the run then
     stops with :class:`RefreshStopped`, as an interrupted run would.
     """
-    root = out_root.rstrip("/")
+    root = f"{out_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     curated_path = f"{root}/curated"
     counts: list[tuple[str, int]] = []
 
@@ -149,89 +164,75 @@ def full_refresh(spark: SparkSession, raw_root: str, out_root: str, database: st
         if until == step:
             raise RefreshStopped(f"stopped after {step}")
 
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     funnel = curate_landing(spark, raw_root, curated_path, processed_at)
+    point_table(spark, f"`{database}`.`curated`", curated_path)
     counts.append(("curated", funnel["final_rows"]))
     step_done("curate")
-    counts += list(build_analytics_aggregates(spark, curated_path, f"{root}/analytics").items())
+    aggregates = build_analytics_aggregates(spark, curated_path, f"{root}/analytics")
+    for name in aggregates:
+        point_table(spark, f"`{database}`.`{name}`", f"{root}/analytics/{name}")
+    counts += list(aggregates.items())
     step_done("aggregates")
     staged = build_star_staging(spark, curated_path, f"{root}/staging")
     counts += [(name, staged[name]) for name in STAR_TABLES]
     step_done("star_staging")
-    loaded = load_star_warehouse(spark, f"{root}/staging", database, f"{root}/warehouse")
+    loaded = load_star_warehouse(spark, f"{root}/staging", database, f"{root}/warehouse", fact_buckets)
     counts += [(f"{database}.{name}", loaded[name]) for name in STAR_TABLES]
     step_done("warehouse")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # Incremental curation.
-# Hash buckets of the incrementally maintained curated table.
-CURATED_BUCKETS = 64
+# Appended parts that a read has to merge, at most; one more and they are merged for good.
+MOST_PARTS = 32
 
 
-def _committed(spark: SparkSession, state_root: str) -> tuple[int, dict[int, str], str | None]:
-    """Number of the latest commit, its bucket manifest and its processed-files folder."""
-    commits = [n for n in list_names(spark, f"{state_root}/_commits") if n.isdigit()]
-    for latest in sorted(commits, key=int, reverse=True):
-        processed, _, manifest = read_marker_text(spark, f"{state_root}/_commits/{latest}").partition("\n")
-        if processed:  # an empty file, as a stop during a write could leave it, is no commit
-            return int(latest), load_manifest(manifest), processed
-    return 0, {}, None
+def surviving_rows(rows: DataFrame) -> DataFrame:
+    """One row per review id under the survivor rule, out of rows with the curated columns.
 
-
-def merge_curated(existing: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Upsert valid new raw lines into curated rows by review id under the survivor rule.
-
-    A kept row is replaced only when a new line sorts before it; a row that
-    stays keeps its processing time, a replacing line gets the current time.
+    Equal lines keep the earliest processing time. The rule is a minimum, so
+    rows may be merged in any grouping and order.
     """
-    fresh = (C.valid_lines(C.type_lines(new_lines))
-              .withColumn("etl_processed_at", F.current_timestamp()))
-    both = existing.select(*fresh.columns).unionByName(fresh)
     payload = [c for c in C.LINE_COLUMNS if c != "review_id"] + ["etl_processed_at"]
-    order = C.survivor_order() + ["etl_processed_at"]
-    kept = pick_per_key(both, ["review_id"], order, payload)
+    kept = pick_per_key(rows, ["review_id"], C.survivor_order() + ["etl_processed_at"], payload)
     return (kept.withColumn("helpful_ratio", helpful_ratio("helpful_votes", "total_votes"))
                 .select(*[name for name, _ in CURATED_SCHEMA]))
 
 
-def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, state_root: str,
-                     batch: int, buckets: int = CURATED_BUCKETS) -> None:
-    """Apply one batch: read its files not yet processed, merge them, commit a new version.
+def merge_if_many(spark: SparkSession, root: str, folders: list[str], most: int = MOST_PARTS) -> list[str]:
+    """``folders``, or one new folder with their surviving rows if there are more than ``most``."""
+    if len(folders) <= most:
+        return folders
+    merged = f"{root}/curated-merged-{uuid.uuid4().hex[:12]}"
+    write_parquet(surviving_rows(read_folders(spark, folders, ddl(CURATED_SCHEMA))), merged)
+    return [merged]
 
-    Only the hash buckets holding the batch's review ids are read and rewritten.
-    """
+
+def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, state_root: str,
+                     batch: int, most_parts: int = MOST_PARTS) -> None:
+    """Apply one batch: read its files not yet taken in, append their survivors, commit."""
     root = state_root.rstrip("/")
-    _, manifest, processed_dir = _committed(spark, root)
-    processed = (read_parquet(spark, processed_dir) if processed_dir
-                 else spark.createDataFrame([], "source_file string, batch_id bigint"))
+    state = latest_commit(spark, root)
+    known = read_folders(spark, state.get("files", []), "source_file string, batch_id bigint")
     todo = (landed.filter(F.col("batch_id") == batch).select("source_file", "batch_id")
-                  .join(processed.select("source_file"), "source_file", "left_anti"))
+                  .join(known.select("source_file"), "source_file", "left_anti"))
+    taken = f"{root}/files-{uuid.uuid4().hex[:12]}"
+    write_parquet(todo, taken)
     # The file names of one batch: a listing the size of the batch, not of the data.
-    files = [r["source_file"] for r in todo.select("source_file").collect()]
+    files = [r["source_file"] for r in read_parquet(spark, taken).select("source_file").collect()]
     if not files:
         return
-    # Parsed once and kept for this batch's passes; recomputed from the files if lost.
-    new_lines = read_raw_tsv(spark, raw_root, files=files).cache()
-    # At most ``buckets`` values.
-    touched = [r[0] for r in C.valid_lines(C.type_lines(new_lines))
-               .select(bucket_of("review_id", buckets)).distinct().collect()]
-    existing = read_buckets(spark, manifest, ddl(CURATED_SCHEMA), touched)
-    merged = merge_curated(existing, new_lines)
-    attempt = uuid.uuid4().hex[:8]
-    new_manifest = write_buckets(merged, "review_id", buckets,
-                                 f"{root}/curated_b{batch:05d}_{attempt}", manifest, touched)
-    new_processed = f"{root}/processed_b{batch:05d}_{attempt}"
-    write_parquet(processed.unionByName(todo), new_processed)
-    taken = [int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit()]
-    write_marker(spark, f"{root}/_commits/{max(taken, default=0) + 1:05d}",
-                 new_processed + "\n" + dump_manifest(new_manifest))
-    new_lines.unpersist()
+    part = f"{root}/curated-{uuid.uuid4().hex[:12]}"
+    write_parquet(C.curate_reviews(read_raw_tsv(spark, raw_root, files=files)), part)
+    commit(spark, root, {"curated": merge_if_many(spark, root, [*state.get("curated", []), part], most_parts),
+                         "files": [*state.get("files", []), taken]})
 
 
 def curate_incrementally(spark: SparkSession, raw_root: str, landed: DataFrame, state_root: str,
-                         batches: Sequence[int], buckets: int = CURATED_BUCKETS) -> DataFrame:
+                         batches: Sequence[int], most_parts: int = MOST_PARTS) -> DataFrame:
     """Apply ``batches`` in order and return the curated table as of the last committed batch."""
     for batch in batches:
-        curate_increment(spark, raw_root, landed, state_root, batch, buckets)
-    _, manifest, _ = _committed(spark, state_root.rstrip("/"))
-    return read_buckets(spark, manifest, ddl(CURATED_SCHEMA))
+        curate_increment(spark, raw_root, landed, state_root, batch, most_parts)
+    parts = latest_commit(spark, state_root.rstrip("/")).get("curated", [])
+    return surviving_rows(read_folders(spark, parts, ddl(CURATED_SCHEMA)))

@@ -58,10 +58,19 @@ def _category_match(fact: DataFrame, dim: DataFrame) -> Column:
             & fact["marketplace"].eqNullSafe(dim["marketplace"]))
 
 
-def fact_reviews(curated: DataFrame, customers: DataFrame, products: DataFrame,
+def _with_key(fact: DataFrame, dim: DataFrame | None, member: str, key: str) -> DataFrame:
+    if dim is None:
+        return fact.withColumn(key, F.lit(None).cast("int"))
+    return fact.join(dim.select(member, key), member, "left")
+
+
+def fact_reviews(curated: DataFrame, customers: DataFrame | None, products: DataFrame | None,
                  categories: DataFrame) -> DataFrame:
     """One row per curated review with its surrogate keys, measures and flags.
 
+    Without ``customers`` or ``products`` that key is NULL and its look-up is saved, for
+    readers that do not use it.
+
     Customer and product look-ups are shuffled joins that adaptive execution
     may split when one key is hot; the category dimension is broadcast when
     its checked size allows. ``date_key`` is computed, not looked up.
@@ -72,8 +81,8 @@ def fact_reviews(curated: DataFrame, customers: DataFrame, products: DataFrame,
     cats = broadcast_if_small(categories.select("category_key", "product_category", "marketplace"))
     with_cat = base.join(cats, _category_match(base, cats), "left").select(
         *[base[c] for c in base.columns], cats["category_key"])
-    joined = (with_cat.join(customers.select("customer_id", "customer_key"), "customer_id", "left")
-                      .join(products.select("product_id", "product_key"), "product_id", "left"))
+    joined = _with_key(_with_key(with_cat, customers, "customer_id", "customer_key"),
+                       products, "product_id", "product_key")
     return joined.select(
         "review_id", "customer_key", "product_key", date_key("review_date").alias("date_key"),
         "category_key", "star_rating", "helpful_votes", "total_votes", "helpful_ratio",

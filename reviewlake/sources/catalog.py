@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.schemas import STAR_TABLES, WAREHOUSE_SCHEMA, ddl
+from reviewlake.schemas import RAW_REVIEW_FIELDS, STAR_TABLES, WAREHOUSE_SCHEMA, ddl
+from reviewlake.sources.tsv import raw_tsv_sql
 
 # Bucket count of the fact table, co-locating each product's reviews.
 FACT_BUCKETS = 16
@@ -15,13 +18,33 @@ def _table(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
-def create_star_tables(spark: SparkSession, database: str, location: str,
-                       fact_buckets: int = FACT_BUCKETS) -> None:
-    """Create the database and its five typed star tables, if they do not exist.
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Take ``table`` out of the catalog, if it is there; its files stay.
 
-    The fact is bucketed by product key and sorted by date and category key
-    inside each bucket, so grouping or joining on the product needs no
-    shuffle; dimensions are written sorted by their key.
+    Raises for a managed table, since Spark would delete its files with it.
+    """
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table and is left as it is")
+        spark.sql(f"DROP TABLE {table}")
+
+
+def point_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make ``table`` read the Parquet folder ``path``, in place of any folder it read before."""
+    forget_table(spark, table)
+    spark.catalog.createTable(table, path, source="parquet")
+
+
+def create_star_tables(spark: SparkSession, database: str, location: str,
+                       fact_buckets: int = FACT_BUCKETS, suffix: str = "") -> None:
+    """Create the database and its five typed star tables below ``location``.
+
+    Tables of these names that lie elsewhere are taken out of the catalog; their
+    files stay. The fact is bucketed by product key and sorted by date and
+    category key inside each bucket, so grouping or joining on the product needs
+    no shuffle; dimensions are written sorted by their key. Choose
+    ``fact_buckets`` so that a bucket fits one task. ``suffix`` is added to every
+    table name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in STAR_TABLES:
@@ -29,11 +52,19 @@ def create_star_tables(spark: SparkSession, database: str, location: str,
         if name == "fact_reviews":
             layout = (f" CLUSTERED BY (product_key) SORTED BY (date_key, category_key)"
                       f" INTO {fact_buckets} BUCKETS")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_table(database, name)} "
-                  f"({ddl(WAREHOUSE_SCHEMA[name])}) USING parquet{layout} "
+        table = _table(database, name + suffix)
+        forget_table(spark, table)
+        spark.sql(f"CREATE TABLE {table} ({ddl(WAREHOUSE_SCHEMA[name])}) USING parquet{layout} "
                   f"LOCATION '{location.rstrip('/')}/{name}'")
 
 
+def publish_star_tables(spark: SparkSession, database: str, suffix: str) -> None:
+    """Give the loaded tables created with ``suffix`` their plain names, in place of earlier ones."""
+    for name in STAR_TABLES:
+        forget_table(spark, _table(database, name))
+        spark.sql(f"ALTER TABLE {_table(database, name + suffix)} RENAME TO {_table(database, name)}")
+
+
 def _typed(df: DataFrame, name: str) -> DataFrame:
     """``df``'s columns picked by name and cast to the warehouse types, in table order."""
     cols = []
@@ -43,58 +74,64 @@ def _typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def bulk_load(df: DataFrame, database: str, name: str, overwrite: bool = True) -> None:
-    """Load staged rows into a typed table, replacing its contents by default.
+def bulk_load(df: DataFrame, database: str, name: str, suffix: str = "",
+              fact_buckets: int = FACT_BUCKETS) -> None:
+    """Load staged rows into a newly created typed table.
 
     Columns are matched by name and cast to the declared types; text longer
     than a declared width fails the load instead of being cut. Dimensions are
-    sorted by key as they are written.
+    sorted by key as they are written. The fact's rows are brought together by
+    bucket first, so each bucket is one sorted file.
     """
     typed = _typed(df, name)
-    if name != "fact_reviews":
-        key = WAREHOUSE_SCHEMA[name][0][0]
-        typed = typed.sortWithinPartitions(key)
-    typed.write.insertInto(_table(database, name), overwrite=overwrite)
+    if name == "fact_reviews":
+        typed = typed.repartition(fact_buckets, "product_key")
+    else:
+        typed = typed.sortWithinPartitions(WAREHOUSE_SCHEMA[name][0][0])
+    typed.write.insertInto(_table(database, name + suffix))
 
 
 def write_clustered(df: DataFrame, table: str, path: str, bucket_by: str | None = None,
                     sort_by: list[str] | None = None, buckets: int = FACT_BUCKETS) -> DataFrame:
-    """Save ``df`` as a catalog table at ``path``, bucketed and sorted, and return it read back.
+    """Save ``df`` as the catalog table ``table`` in the new folder ``path``; return it read back.
 
-    Without ``bucket_by`` the rows are only sorted by ``sort_by`` within each file.
+    With ``bucket_by``, each of the ``buckets`` buckets is one file sorted by
+    ``sort_by``. Without it the rows are only sorted within each file.
     """
-    writer_df = df
-    if bucket_by is None and sort_by:
-        writer_df = df.sortWithinPartitions(*sort_by)
-    writer = writer_df.write.mode("overwrite").format("parquet").option("path", path)
-    if bucket_by is not None:
-        writer = writer.bucketBy(buckets, bucket_by)
+    forget_table(df.sparkSession, table)
+    if bucket_by is None:
+        rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+        writer = rows.write
+    else:
+        writer = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by)
         if sort_by:
             writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(table)
+    writer.format("parquet").option("path", path).saveAsTable(table)
     return df.sparkSession.table(table)
 
 
+def register_curated(spark: SparkSession, curated_path: str, view: str = "curated") -> None:
+    """Make the curated Parquet folder queryable as ``view``, in place of the one before.
+
+    A refresh that wrote a new folder calls this at its end; whoever queries the name need not.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{curated_path}`")
+
+
 def register_tables(spark: SparkSession, raw_root: str, curated_path: str,
                     raw_view: str = "raw", curated_view: str = "curated") -> None:
     """Make the raw landing folder and the curated Parquet folder queryable by name.
 
-    Both are views whose definition re-reads the folder each time they are
-    queried, so files added later are seen without registering again. The raw
-    view applies the per-file header mapping of the TSV reader and holds the
-    15 review fields as strings. It lists the
-    folder the way Spark lists a partitioned table, so data files must sit at
-    one depth (as in ``raw/<category folder>/<file>``); folder values never
-    become columns. :func:`reviewlake.sources.read_raw_tsv` reads any depth.
+    Both are catalog views, so other sessions on the same catalog see them and they
+    outlive this one. Their definition re-reads the folder each time they are
+    queried, so files added later, at any depth, are seen without registering
+    again. The raw view applies the per-file header mapping of the TSV reader and
+    holds the 15 review fields as strings.
     """
-    from reviewlake.schemas import RAW_REVIEW_FIELDS
-    from reviewlake.sources.tsv import raw_tsv_sql
-
     fields = ", ".join(f"`{f}`" for f in RAW_REVIEW_FIELDS)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{raw_view}` AS "
+    spark.sql(f"CREATE OR REPLACE VIEW `{raw_view}` AS "
               f"SELECT {fields} FROM ({raw_tsv_sql(spark, raw_root)})")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{curated_view}` AS "
-              f"SELECT * FROM parquet.`{curated_path}`")
+    register_curated(spark, curated_path, curated_view)
 
 
 def describe_columns(spark: SparkSession, tables: list[str]) -> DataFrame:
@@ -104,3 +141,10 @@ def describe_columns(spark: SparkSession, tables: list[str]) -> DataFrame:
         for field in spark.table(table).schema.fields:
             rows.append((table, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
+
+
+def rows_by_category(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """Rows of each named table per product category, NULL being a category of its own."""
+    counts = [spark.table(table).groupBy("product_category").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(table).alias("table_name"), "product_category", "row_count") for table in tables]
+    return reduce(DataFrame.unionByName, counts)

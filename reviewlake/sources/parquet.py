@@ -1,4 +1,4 @@
-"""Parquet tables: scans and replacing writes."""
+"""Parquet tables: scans, writes to new folders and small marker files."""
 
 from __future__ import annotations
 
@@ -17,14 +17,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet folder, replacing the previous contents by default.
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new Parquet folder; raises if ``path`` exists.
 
     Spark's commit protocol writes task files under a hidden ``_temporary``
     folder and moves them into place only when the job commits, so readers
-    never see the files of a job that stopped partway.
+    never see the files of a job that stopped partway. To replace a table,
+    write a new folder and point the table's name to it
+    (:func:`reviewlake.sources.catalog.point_table`).
     """
-    df.write.mode(mode).parquet(path)
+    df.write.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,11 +35,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, folder)

@@ -7,13 +7,13 @@ lines are mapped through their headers, typed and filtered, then merged into
 the curated table by review id under the same survivor rule as the batch job,
 so the result does not depend on how files fall into micro-batches.
 
-The curated table is kept as hash-bucketed versioned state (see
-:mod:`reviewlake.sources.buckets`): a micro-batch reads and rewrites only the
-buckets holding its review ids. The rating-by-category-and-year aggregate is
-updated by differences: the rows a batch replaced are subtracted and their
-replacements added. So the cost of a micro-batch follows the batch, not the
-table. A commit file per micro-batch names the current folders; a batch
-replayed after a failure finds its commit file and is skipped.
+Each micro-batch appends its own surviving lines to the curated state (see
+:mod:`reviewlake.sources.parts`), and the survivor per review id is picked when
+the table is read, so a micro-batch writes what it holds and not the table. The
+rating-by-category-and-year aggregate is updated by differences: the rows a
+batch replaced are subtracted and their replacements added. A commit file per
+micro-batch names the folders in force; a batch replayed after a failure finds
+its commit file and is skipped.
 """
 
 from __future__ import annotations
@@ -24,33 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions import half_up_mean
+from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.plans import curation as C
-from reviewlake.plans.refresh import merge_curated
+from reviewlake.plans.refresh import MOST_PARTS, merge_if_many, surviving_rows
 from reviewlake.schemas import CURATED_SCHEMA, ddl
-from reviewlake.sources.buckets import (
-    bucket_of, dump_manifest, load_manifest, read_buckets, write_buckets,
-)
-from reviewlake.sources.parquet import (
-    list_names, path_exists, read_marker_text, read_parquet, write_marker,
-)
+from reviewlake.sources.parquet import read_parquet, write_parquet
+from reviewlake.sources.parts import commit, latest_commit, read_folders
 from reviewlake.sources.tsv import lines_to_fields, qualified_path
 
 _AGG_SCHEMA = "product_category string, year int, _n bigint, _s bigint"
 
 
-# Hash buckets of the streamed curated table.
-CURATED_BUCKETS = 64
-
-
-def _latest(spark: SparkSession, root: str) -> tuple[dict[int, str], str | None]:
-    commits = [n for n in list_names(spark, f"{root}/_commits") if n.isdigit()]
-    for latest in sorted(commits, key=int, reverse=True):
-        agg, _, manifest = read_marker_text(spark, f"{root}/_commits/{latest}").partition("\n")
-        if agg:
-            return load_manifest(manifest), agg
-    return {}, None
-
-
 def _rating_contributions(rows: DataFrame, sign: int) -> DataFrame:
     return rows.select("product_category", F.year("review_date").alias("year"),
                        F.lit(sign).cast("bigint").alias("_n"),
@@ -58,37 +42,27 @@ def _rating_contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _apply_batch(spark: SparkSession, root: str, root_path: str, batch: DataFrame, epoch: int,
-                 buckets: int) -> None:
-    marker = f"{root}/_commits/{epoch:012d}"
-    if path_exists(spark, marker):
+                 most_parts: int) -> None:
+    state = latest_commit(spark, root)
+    if epoch <= state.get("epoch", -1):
         return
-    manifest, agg_dir = _latest(spark, root)
-    previous_agg = read_parquet(spark, agg_dir) if agg_dir else spark.createDataFrame([], _AGG_SCHEMA)
-    # Parsed once and kept for this batch's several passes; recomputed from the files if lost.
-    raw = lines_to_fields(batch, root_path).cache()
-    fresh_ids = C.valid_lines(C.type_lines(raw)).select("review_id").distinct()
-    # At most ``buckets`` values.
-    touched = [r[0] for r in fresh_ids.select(bucket_of("review_id", buckets)).distinct().collect()]
-    previous = read_buckets(spark, manifest, ddl(CURATED_SCHEMA), touched)
-    attempt = uuid.uuid4().hex[:8]
-    new_manifest = write_buckets(merge_curated(previous, raw), "review_id", buckets,
-                                 f"{root}/curated_e{epoch:012d}_{attempt}", manifest, touched)
-    current = read_buckets(spark, new_manifest, ddl(CURATED_SCHEMA), touched)
-    removed = previous.join(fresh_ids, "review_id", "left_semi")
-    added = current.join(fresh_ids, "review_id", "left_semi")
-    combined = (previous_agg.unionByName(_rating_contributions(removed, -1))
-                .unionByName(_rating_contributions(added, 1)))
-    new_agg_rows = (combined.groupBy("product_category", "year")
-                    .agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
-                    .filter(F.col("_n") != 0))
-    new_agg = f"{root}/rating_e{epoch:012d}_{attempt}"
-    new_agg_rows.write.parquet(new_agg)
-    write_marker(spark, marker, new_agg + "\n" + dump_manifest(new_manifest))
-    raw.unpersist()
+    tag = f"{epoch:012d}-{uuid.uuid4().hex[:8]}"
+    part, rating = f"{root}/curated-{tag}", f"{root}/rating-{tag}"
+    write_parquet(C.curate_reviews(lines_to_fields(batch, root_path)), part)
+    fresh = read_parquet(spark, part)
+    stored = read_folders(spark, state.get("curated", []), ddl(CURATED_SCHEMA))
+    before = surviving_rows(stored.join(broadcast_if_small(fresh.select("review_id")), "review_id", "left_semi"))
+    after = surviving_rows(before.unionByName(fresh))
+    totals = (read_folders(spark, state.get("rating", []), _AGG_SCHEMA)
+              .unionByName(_rating_contributions(before, -1)).unionByName(_rating_contributions(after, 1))
+              .groupBy("product_category", "year").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
+    write_parquet(totals.filter(F.col("_n") != 0), rating)
+    commit(spark, root, {"curated": merge_if_many(spark, root, [*state.get("curated", []), part], most_parts),
+                         "rating": [rating], "epoch": epoch})
 
 
 def run_curation_stream(spark: SparkSession, landing_root: str, state_root: str,
-                        files_per_batch: int = 4, buckets: int = CURATED_BUCKETS) -> None:
+                        files_per_batch: int = 4, most_parts: int = MOST_PARTS) -> None:
     """Take in every file now in ``landing_root`` as a stream of micro-batches, then stop."""
     root = state_root.rstrip("/")
     root_path = qualified_path(spark, landing_root)
@@ -97,7 +71,7 @@ def run_curation_stream(spark: SparkSession, landing_root: str, state_root: str,
                   .select("value", F.col("_metadata.file_path").alias("_path")))
     query = (lines.writeStream
              .foreachBatch(lambda batch, epoch: _apply_batch(spark, root, root_path, batch, epoch,
-                                                             buckets))
+                                                             most_parts))
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -105,14 +79,13 @@ def run_curation_stream(spark: SparkSession, landing_root: str, state_root: str,
 
 def streamed_curated(spark: SparkSession, state_root: str) -> DataFrame:
     """The curated table as of the last committed micro-batch."""
-    manifest, _ = _latest(spark, state_root.rstrip("/"))
-    return read_buckets(spark, manifest, ddl(CURATED_SCHEMA))
+    parts = latest_commit(spark, state_root.rstrip("/")).get("curated", [])
+    return surviving_rows(read_folders(spark, parts, ddl(CURATED_SCHEMA)))
 
 
 def streamed_rating_by_category_year(spark: SparkSession, state_root: str) -> DataFrame:
     """The rating aggregate as of the last committed micro-batch."""
-    _, agg_dir = _latest(spark, state_root.rstrip("/"))
-    rows = read_parquet(spark, agg_dir) if agg_dir else spark.createDataFrame([], _AGG_SCHEMA)
+    rows = read_folders(spark, latest_commit(spark, state_root.rstrip("/")).get("rating", []), _AGG_SCHEMA)
     return rows.select("product_category", "year",
                        half_up_mean("_s", "_n").alias("avg_star_rating"),
                        F.col("_n").alias("review_count"))

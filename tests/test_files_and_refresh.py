@@ -8,7 +8,10 @@ from reviewlake.plans import curation as C
 from reviewlake.plans import refresh
 from reviewlake.schemas import RAW_REVIEW_FIELDS
 from reviewlake.sources import read_raw_tsv
-from reviewlake.sources.catalog import register_tables
+from reviewlake.sources.catalog import (
+    bulk_load, create_star_tables, point_table, register_curated, register_tables, rows_by_category,
+)
+from reviewlake.sources.parts import latest_commit
 
 
 def _write(path, header, rows):
@@ -29,14 +32,13 @@ def _line(**kw):
     return base
 
 
-def _landing(root, nested=True):
+def _landing(root):
     header = list(RAW_REVIEW_FIELDS)
     flipped = list(reversed(RAW_REVIEW_FIELDS))
     a = [_line(), _line(review_id="R2", review_headline='"unclosed quote', review_body="")]
     _write(f"{root}/raw/product_category=Video_Games/a.tsv.gz", header, [[r[c] for c in header] for r in a])
     b = [_line(review_id="R3", product_title="Pad ™ é"), _line(review_id="R3", product_title="Pad ™ é")]
-    folder = "product_category=Video_Games/deep" if nested else "product_category=Video_Games"
-    _write(f"{root}/raw/{folder}/b.tsv.gz", flipped,
+    _write(f"{root}/raw/product_category=Video_Games/deep/b.tsv.gz", flipped,
            [[r[c] for c in flipped] for r in b])
     _write(f"{root}/raw/product_category=Wireless/empty.tsv.gz", header, [])
 
@@ -56,18 +58,22 @@ def test_reader_maps_headers_and_keeps_text(spark, scratch):
     assert len(read_raw_tsv(spark, scratch).columns) == 16
 
 
-def test_registered_views_see_new_files(spark, scratch):
-    # The views list the folder like a partitioned table, so files sit at one depth here.
+def test_registered_views_see_new_files_from_another_session(spark, scratch):
     landing = f"{scratch}/landing"
-    _landing(landing, nested=False)
+    _landing(landing)
     curated = f"{scratch}/out/curated"
     refresh.curate_landing(spark, landing, curated)
     register_tables(spark, landing, curated, raw_view="raw_t", curated_view="curated_t")
+    registering, spark = spark, spark.newSession()
     assert spark.table("raw_t").count() == 4
     assert spark.table("curated_t").count() == 2
     _write(f"{landing}/raw/product_category=Wireless/late.tsv.gz", list(RAW_REVIEW_FIELDS),
            [[_line(review_id="R9")[c] for c in RAW_REVIEW_FIELDS]])
     assert spark.table("raw_t").count() == 5
+    refresh.curate_landing(registering, landing, f"{scratch}/out/curated-2")
+    register_curated(registering, f"{scratch}/out/curated-2", "curated_t")
+    assert {tuple(r) for r in rows_by_category(spark, ["raw_t", "curated_t"]).collect()} == {
+        ("raw_t", "Video Games", 5), ("curated_t", "Video Games", 3)}
     assert spark.table("raw_t").columns == list(RAW_REVIEW_FIELDS)
     assert sorted(tuple(r) for r in spark.table("raw_t").collect()) == sorted(
         tuple(r) for r in read_raw_tsv(spark, landing).drop("source_file").collect())
@@ -87,15 +93,46 @@ def test_full_refresh_is_repeatable_after_a_stop(spark, scratch):
     assert loaded == "timestamp"
 
 
+def test_refresh_to_a_new_folder_loads_there(spark, scratch):
+    _landing(f"{scratch}/landing")
+    refresh.full_refresh(spark, f"{scratch}/landing", f"{scratch}/one", "reviews_t3")
+    before = sorted(tuple(r) for r in spark.table("reviews_t3.fact_reviews").collect())
+    _write(f"{scratch}/landing/raw/late.tsv.gz", list(RAW_REVIEW_FIELDS), [_line(review_id="R9").values()])
+    # A run that stops leaves the loaded tables as they were.
+    with pytest.raises(refresh.RefreshStopped):
+        refresh.full_refresh(spark, f"{scratch}/landing", f"{scratch}/two", "reviews_t3", until="star_staging")
+    assert sorted(tuple(r) for r in spark.table("reviews_t3.fact_reviews").collect()) == before
+    refresh.full_refresh(spark, f"{scratch}/landing", f"{scratch}/two", "reviews_t3", fact_buckets=3)
+    fact = spark.table("reviews_t3.fact_reviews")
+    assert fact.count() == len(before) + 1
+    assert all(f"{scratch}/two/" in f for f in fact.inputFiles())
+
+
+def test_managed_tables_are_left_alone(spark, scratch):
+    spark.range(3).write.saveAsTable("kept_t")
+    with pytest.raises(ValueError, match="kept_t"):
+        point_table(spark, "kept_t", scratch)
+    assert spark.table("kept_t").count() == 3
+
+
+def test_stored_reports_keep_their_order(spark, scratch):
+    _landing(f"{scratch}/landing")
+    header = list(RAW_REVIEW_FIELDS)
+    _write(f"{scratch}/landing/raw/more.tsv.gz", header,
+           [[_line(review_id=f"Y{y}", review_date=f"{y}-01-01")[c] for c in header] for y in range(2014, 1999, -1)])
+    refresh.full_refresh(spark, f"{scratch}/landing", f"{scratch}/out", "reviews_t4")
+    refresh.run_star_reports(spark, "reviews_t4", f"{scratch}/out/reports")
+    assert [r["year"] for r in spark.table("reviews_t4.rating_trends").collect()] == list(range(2000, 2016))
+
+
 def test_warehouse_load_rejects_text_longer_than_declared(spark, scratch):
     _landing(f"{scratch}/landing")
     out = f"{scratch}/out"
     refresh.curate_landing(spark, f"{scratch}/landing", f"{out}/curated")
     refresh.build_star_staging(spark, f"{out}/curated", f"{out}/staging")
     cats = spark.read.parquet(f"{out}/staging/dim_category").withColumn("marketplace", F.lit("TOOLONG"))
-    from reviewlake.sources.catalog import bulk_load, create_star_tables
     create_star_tables(spark, "reviews_t2", f"{out}/warehouse")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         bulk_load(cats, "reviews_t2", "dim_category")
 
 
@@ -112,8 +149,13 @@ def test_incremental_equals_one_shot(spark, scratch, data_dir):
                  for c in header] for r in lines])
     state = f"{scratch}/state"
     refresh.curate_incrementally(spark, root, landed, state, [1, 2, 3])
+    # A batch writes its own rows only.
+    newest = latest_commit(spark, state)["curated"][-1]
+    names = [r["source_file"] for r in landed.filter("batch_id = 3").collect()]
+    assert 0 < spark.read.parquet(newest).count() <= read_raw_tsv(spark, root, files=names).count()
     # A repeated batch is a no-op, and later batches continue from the bookmark.
-    got = refresh.curate_incrementally(spark, root, landed, state, range(1, 13))
+    got = refresh.curate_incrementally(spark, root, landed, state, range(1, 13), most_parts=5)
+    assert len(latest_commit(spark, state)["curated"]) <= 5
     want = C.curate_reviews(read_raw_tsv(spark, root))
     cols = [c for c in want.columns if c != "etl_processed_at"]
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
@@ -130,6 +172,11 @@ def test_clustered_fact_groups_by_product_without_a_shuffle(spark, data_dir):
     grouped.collect()
     plan = grouped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+    files = fact.inputFiles()
+    assert len(files) == 4  # one sorted file a bucket
+    for file in files:
+        rows = [(r["date_key"] or 0, r["category_key"] or 0) for r in spark.read.parquet(file).collect()]
+        assert rows == sorted(rows)
     assert sum(r["n"] for r in grouped.collect()) == fact.count()
 
 
@@ -153,12 +200,12 @@ def test_late_files_and_broken_commits(spark, scratch):
     _landing(root)
     names = ["raw/product_category=Video_Games/a.tsv.gz", "raw/product_category=Video_Games/deep/b.tsv.gz"]
     landed = spark.createDataFrame([(names[0], 1)], "source_file string, batch_id bigint")
-    assert refresh.curate_incrementally(spark, root, landed, state, [1], buckets=2).count() == 1
+    assert refresh.curate_incrementally(spark, root, landed, state, [1], most_parts=1).count() == 1
     # A stop while a commit was written must not count as a commit.
-    open(f"{state}/_commits/00002", "w").close()
+    open(f"{state}/_commits/000000000002", "w").close()
     late = spark.createDataFrame([(n, 1) for n in names], "source_file string, batch_id bigint")
     for _ in range(2):
-        got = refresh.curate_incrementally(spark, root, late, state, [1], buckets=2)
+        got = refresh.curate_incrementally(spark, root, late, state, [1], most_parts=1)
         assert {r["review_id"] for r in got.collect()} == {"R1", "R3"}
 
 
