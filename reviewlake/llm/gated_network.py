@@ -146,10 +146,11 @@ class Network:
         np.add.at(grads["embedding"], words[:, :-1].ravel(), flat @ w["input"].T)
         return grads, state, loss * scale
 
-    def train(self, words: np.ndarray, streams: int = 64, window: int = 24, rate: float = 0.01,
-              least_updates: int = 600) -> float:
-        """Adam over one long sequence, read as parallel streams, and read again until there have been
-        ``least_updates``. Returns the mean loss of the last tenth."""
+    def train(self, words: np.ndarray, streams: int = 128, window: int = 24, rate: float = 0.01,
+              last_rate: float = 0.001, least_updates: int = 600) -> float:
+        """Adam over one long sequence, read as parallel streams (fewer if it is short), and read again until
+        there have been ``least_updates``. Returns the mean loss of the last tenth."""
+        streams = max(1, min(streams, len(words) // (2 * window)))
         length = len(words) // streams
         passes = -(-least_updates // max(1, (length - 1) // window))
         table, losses = words[:length * streams].reshape(streams, length), []
@@ -162,7 +163,7 @@ class Network:
                 grads, state, loss = self.gradients(table[:, at:at + window + 1], state)
                 losses.append(loss)
                 n = len(losses)
-                speed = rate * (1 - 0.9 * n / (updates + 1)) * np.sqrt(1 - 0.999**n) / (1 - 0.9**n)
+                speed = (rate + (last_rate - rate) * n / (updates + 1)) * np.sqrt(1 - 0.999**n) / (1 - 0.9**n)
                 for name, slope in grads.items():
                     mean[name] += 0.1 * (slope - mean[name])
                     square[name] += 0.001 * (slope**2 - square[name])

@@ -7,7 +7,8 @@ that is in every document travels once per block.
 
 A gated recurrent network predicts the next word. Frequent words have places in its output; all
 others are predicted by the class of their ending and then by their share of that class in the corpus.
-The network's weights are fitted on a bounded sample of training documents; every count covers all.
+Copies of the network learn in parallel, one per block, from all training documents. After each round
+their weights are averaged and every copy goes on from there, so only one set of weights leaves the tasks.
 
 Defined results: a null or empty text is one token, its end. Words never seen in training share the
 probability of one unseen word per class. Words are what stands between ASCII white space, A-Z in lower
@@ -29,6 +30,11 @@ from reviewlake.llm.gated_network import CLASS_WORDS, Network
 BLOCK_DOCUMENTS = 4000
 FREQUENT_WORDS = 32 * CLASS_WORDS
 ENDINGS = 32
+# Each round reads another part of the training documents; the last one completes them.
+ROUNDS = 4
+UPDATES_PER_ROUND = 150
+# Copies of the network whose weights are averaged in one task.
+AVERAGED_TOGETHER = 32
 END = b"\n"  # cannot be a word
 
 
@@ -137,14 +143,45 @@ class CorpusModel:
                 "score": (self.network.score(inputs[places], lengths, first) + total(share)) / np.log(10)}
 
 
-def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text",
-                    sample_documents: int = 2000) -> DataFrame:
+def learned_weights(blocks: DataFrame, n: int, model: CorpusModel, number: int) -> dict[str, np.ndarray]:
+    """The network's weights after round ``number`` over ``n`` blocks, averaged by words read."""
+    shapes = {name: value.shape for name, value in model.network.weights.items()}
+    rates = [0.01 * (1 - 0.9 * k / ROUNDS) for k in (number, number + 1)]
+    schema = "block int, words long, weights binary"
+
+    def packed(block: int, words: int, weights: np.ndarray) -> pa.Table:
+        return pa.table({"block": pa.array([block], pa.int32()), "words": pa.array([words], pa.int64()),
+                         "weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary())})
+
+    def learn(table: pa.Table) -> pa.Table:
+        codes, places, _ = coded(table.sort_by("key").column("text").to_pylist())
+        network = Network(model.network.frequent, {k: v.copy() for k, v in model.network.weights.items()})
+        network.train(model.inputs(codes)[places], rate=rates[0], last_rate=rates[1], least_updates=UPDATES_PER_ROUND)
+        return packed(table.column("block")[0].as_py(), len(places), np.concatenate([network.weights[k].ravel() for k in shapes]))
+
+    def average(table: pa.Table) -> pa.Table:
+        words = table.column("words").to_numpy()
+        weights = sum(n * np.frombuffer(w.as_py(), np.float32).astype(float) for n, w in zip(words, table.column("weights")))
+        return packed(table.column("block")[0].as_py(), int(words.sum()), weights / words.sum())
+
+    part = blocks.where(~F.col("held_out") & (F.pmod(F.xxhash64("key", F.lit("round")), F.lit(ROUNDS)) == number))
+    copies = part.select("block", "key", "text").groupBy("block").applyInArrow(learn, schema)
+    while n > 1:
+        n = -(-n // AVERAGED_TOGETHER)
+        copies = copies.withColumn("block", F.pmod("block", F.lit(n)).cast("int")).groupBy("block").applyInArrow(average, schema)
+    found = copies.collect()
+    if not found:
+        return model.network.weights
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])
+    flat = np.split(np.frombuffer(found[0]["weights"], np.float32), ends[:-1])
+    return {name: values.reshape(shape) for (name, shape), values in zip(shapes.items(), flat)}
+
+
+def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's log10 probability, learned from the documents that ``held_out`` is false for.
 
     Columns: ``key``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (smoothed unigram counts) and ``score`` (the network). The network's weights are fitted on
-    the ``sample_documents`` training documents with the smallest hash of ``key``. The session needs a
-    checkpoint folder.
+    ``base_score`` (smoothed unigram counts) and ``score`` (the network). The session needs a checkpoint folder.
     """
     kind = docs.schema[key].dataType.simpleString()
     n = max(1, -(-docs.count() // BLOCK_DOCUMENTS))
@@ -153,12 +190,8 @@ def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id", text: s
                          F.pmod(F.xxhash64(key), F.lit(n)).cast("int").alias("block"))
     counts = summed(block_words(blocks, n)).checkpoint()
     model = CorpusModel(counts.where("block = -1").select("codes", "counts").collect())
-    sample = (blocks.where(~F.col("held_out")).select("key", F.xxhash64("key").alias("h")).orderBy("h", "key")
-              .limit(sample_documents).select("key"))
-    texts = [r["text"] for r in blocks.select("key", "text").join(F.broadcast(sample), "key").orderBy("key").collect()]
-    if texts:
-        codes, places, _ = coded(texts)
-        model.network.train(model.inputs(codes)[places])
+    for number in range(ROUNDS):
+        model.network.weights = learned_weights(blocks, n, model, number)
 
     def run(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:

@@ -76,5 +76,17 @@ def test_counts_are_exact_and_the_model_learns(spark, documents, monkeypatch):
     assert sum(r["score"] for r in held) > 0.7 * sum(r["base_score"] for r in held)
 
 
+def test_word_order_is_learned_from_all_documents(spark, documents):
+    # Only documents with the largest hashes of their ids, a fifth of them, hold words in a fixed order.
+    ranked = [r["id"] for r in spark.range(2600).orderBy(F.xxhash64("id")).collect()]
+    rng, texts = random.Random(6), [""] * 2600
+    for place, i in enumerate(ranked):
+        texts[i] = " ".join(["p q r s t u v w"] * 5 if place >= 2080 else rng.choices("abcdefgh", k=40))
+    docs = documents(texts).withColumn("out", F.col("doc_id") % 50 == 0)
+    ordered = [r for r in S.score_documents(docs, "out").where("held_out").collect()
+               if texts[r["doc_id"]].startswith("p q")]
+    assert ordered and sum(r["score"] for r in ordered) > 0.3 * sum(r["base_score"] for r in ordered)
+
+
 def test_empty_table(spark, documents):
     assert S.score_documents(documents([]).withColumn("out", F.lit(False)), "out").count() == 0
