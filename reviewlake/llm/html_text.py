@@ -5,6 +5,10 @@ share of linked words, by the same of its two neighbours, and by what the elemen
 decision tree, trained on a small table of labelled blocks, tells article text from menus, notices,
 adverts, forms, comments and the like.
 
+Names such as has-sidebar also stand on elements that wrap the whole page. They say nothing about the text
+on html and body, nor on an element that holds most of the page's words and its main heading, or most of
+the words of a page on which no article is found otherwise.
+
 Text is kept whole: character references are decoded, white space inside a block becomes one space,
 and blocks are joined in page order by a line feed. Scripts, styles and other content that browsers
 don't show as text are never blocks.
@@ -75,6 +79,8 @@ LABELLED_BLOCKS = """
 1 0 0 0  58 0.0    4 1.0    6 0.2
 1 0 0 0   9 0.0   41 0.0   55 0.0
 1 0 0 0   4 0.0   66 0.1   30 0.0
+1 0 0 0  75 0.0    2 1.0   64 0.0
+1 0 0 0  48 0.1   52 0.0    2 1.0
 1 0 0 1   7 0.0    2 1.0   45 0.0
 1 0 0 1   3 0.0   50 0.0   62 0.0
 1 0 0 1   5 0.0    0 0.0   24 0.0
@@ -127,7 +133,10 @@ def is_article(features: tuple) -> bool:
 def purpose(tag: str, rest: str) -> tuple[bool, bool, bool]:
     """Of an element: whether it holds the article, something else, or readers' comments."""
     names = set(re.findall(r"[a-z]+", " ".join(NAMES.findall(rest)).lower())) if "=" in rest else set()
-    return (tag in ("article", "main") or "main" in names, tag in ASIDE_TAGS or not names.isdisjoint(ASIDE_NAMES),
+    article = tag in ("article", "main") or "main" in names
+    if tag in ("html", "body"):
+        return article, False, False
+    return (article, tag in ASIDE_TAGS or not names.isdisjoint(ASIDE_NAMES),
             not names.isdisjoint(COMMENT_NAMES))
 
 
@@ -142,9 +151,15 @@ def surroundings(path: list[tuple[str, tuple[bool, bool, bool]]]) -> tuple[int,
     return 0, int(any(tag == "header" for tag, _ in path))
 
 
-def blocks_of(page: str) -> list[tuple[str, int, int, int, int, float]]:
-    """Text blocks: text, inside an article, inside something else, heading, words, linked share."""
+def blocks_of(page: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[tuple[str, int, int, int, int, float]],
+                                                                        dict[int, list[int]]]:
+    """Text blocks: text, inside an article, inside something else, heading, words, linked share.
+
+    Also, for each element named after something else, by the place of its tag: its words, and whether the
+    main heading is in it. The names of ``wrappers`` are not counted.
+    """
     blocks, parts, path = [], [], []
+    named, inside = {}, []  # the elements in question, and which of them are open, with their depth
     linked = links = at = 0
 
     def close():
@@ -153,6 +168,11 @@ def blocks_of(page: str) -> list[tuple[str, int, int, int, int, float]]:
         if words:
             blocks.append((" ".join(words), *surroundings(path), int(any(re.fullmatch("h[1-6]", t) for t, _ in path)),
                            len(words), min(1.0, linked / len(words))))
+            while inside and (inside[-1][0] >= len(path) or path[inside[-1][0]] is not inside[-1][1]):
+                inside.pop()
+            for _, _, place in inside:
+                named[place][0] += len(words)
+                named[place][1] |= any(t == "h1" for t, _ in path)
         parts.clear()
         linked = 0
 
@@ -186,19 +206,35 @@ def blocks_of(page: str) -> list[tuple[str, int, int, int, int, float]]:
         elif tag not in EMPTY and not match["rest"].endswith("/"):
             if path and (path[-1][0] == "p" or path[-1][0] == tag in ("li", "dt", "dd", "td", "th", "tr", "option")):
                 path.pop()  # ended by what follows
-            path.append((tag, purpose(tag, match["rest"])))
+            article, other, comments = purpose(tag, match["rest"])
+            if match.start() in wrappers:
+                other = comments = False
+            path.append((tag, (article, other, comments)))
+            if other and tag not in ASIDE_TAGS:
+                while inside and (inside[-1][0] >= len(path) - 1 or path[inside[-1][0]] is not inside[-1][1]):
+                    inside.pop()
+                named[match.start()] = [0, False]
+                inside.append((len(path) - 1, path[-1], match.start()))
     add(page[at:])
     close()
-    return blocks
+    return blocks, named
 
 
-def main_text(page: str | None) -> str:
-    """The article of one page."""
-    blocks = blocks_of(page) if page else []
+def article_of(blocks: list[tuple[str, int, int, int, int, float]]) -> str:
     around = [(0, 0.0), *(b[4:] for b in blocks), (0, 0.0)]
     return "\n".join(b[0] for i, b in enumerate(blocks) if is_article((*b[1:], *around[i], *around[i + 2])))
 
 
+def main_text(page: str | None) -> str:
+    """The article of one page."""
+    if not page:
+        return ""
+    blocks, named = blocks_of(page)
+    text, half = article_of(blocks), sum(b[4] for b in blocks) / 2
+    wrappers = frozenset(place for place, (words, heading) in named.items() if words > half and (heading or not text))
+    return article_of(blocks_of(page, wrappers)[0]) if wrappers else text
+
+
 def extract_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
     """``pages`` with the column ``text``."""
     def start():

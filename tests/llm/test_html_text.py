@@ -25,6 +25,18 @@ def test_page_without_an_article_element():
     assert H.main_text(page) == f"Title here\n{BODY}\nShort one.\n{BODY} {BODY}"
 
 
+def test_names_on_elements_that_wrap_the_page():
+    rest = f"<h1>Title here</h1><p>{BODY}</p><p>{BODY}</p>"
+    want, aside = f"Title here\n{BODY}\n{BODY}", f'<div class="sidebar"><p>{BODY} No</p></div>'
+    assert H.main_text(f'<html class="no-menu"><body class="has-sidebar">{rest}{aside}</body></html>') == want
+    assert H.main_text(f'<body><div class="no-sidebar">{rest}{aside}</div></body>') == want
+    assert H.main_text(f'<body class="comments-open"><article>{rest}</article>{aside}</body>') == want
+    assert H.main_text(f'<div id="with-comments"><article>{rest}</article></div>') == want
+    assert H.main_text(f'<div class="has-nav"><p>{BODY}</p><p>{BODY}</p></div>') == f"{BODY}\n{BODY}"
+    # Comments that outweigh the article stay out.
+    assert H.main_text(f'<div>{rest}</div><div class="comments">{f"<p>{BODY} No</p>" * 9}</div>') == want
+
+
 def test_tree_reproduces_its_table():
     table = np.array([r.split() for r in H.LABELLED_BLOCKS.strip().splitlines()], float)
     assert [H.is_article(tuple(r[1:])) for r in table] == [bool(r[0]) for r in table]
