@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Copies of one text are paired in several tasks if there are more than this.
+COPIES_PER_SHARE = 200
 WORD_SEPARATOR = r"\s+"
 
 
@@ -62,8 +64,9 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
                  .filter(F.size("_w") >= min_words).checkpoint(eager=True))
     prepared = split.select("_id", shingles("_w").alias("_sh"))
     keyed = prepared.withColumn("_key", F.array_sort("_sh")).checkpoint(eager=True)
-    groups = keyed.groupBy("_key").agg(F.min("_id").alias("_rep"))
-    members = keyed.join(groups, "_key").select("_id", "_rep")
+    groups = keyed.groupBy("_key").agg(F.min("_id").alias("_rep"), F.count("*").alias("_n"))
+    members = keyed.join(groups, "_key").select(
+        "_id", "_rep", F.ceil(F.col("_n") / COPIES_PER_SHARE).cast("int").alias("_shares"))
     reps = groups.select("_rep", F.col("_key").alias("_sh"))
     shingle_hashes = F.transform("_sh", lambda sh: F.xxhash64(sh))
     hashed = reps.select("_rep", _minhashes(shingle_hashes, bands * rows).alias("_mh")) \
@@ -86,8 +89,11 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     across = (scored.join(ma, "_a").join(mb, "_b")
                     .select(F.least("_x", "_y").alias("id_a"), F.greatest("_x", "_y").alias("id_b"),
                             "similarity"))
-    x, y = members.alias("x"), members.alias("y")
-    within = (x.join(y, (F.col("x._rep") == F.col("y._rep")) & (F.col("x._id") < F.col("y._id")))
+    # One side is dealt into shares, the other is repeated for each of them.
+    x = members.withColumn("_share", F.pmod(F.xxhash64("_id"), "_shares").cast("int")).alias("x")
+    y = members.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))).alias("y")
+    within = (x.join(y, (F.col("x._rep") == F.col("y._rep")) & (F.col("x._share") == F.col("y._share"))
+                     & (F.col("x._id") < F.col("y._id")))
                .select(F.col("x._id").alias("id_a"), F.col("y._id").alias("id_b"),
                        F.lit(1.0).alias("similarity")))
     return across.unionByName(within)

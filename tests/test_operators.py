@@ -91,3 +91,18 @@ def test_near_duplicates_against_brute_force(spark):
                 assert (a, b) in got
             if (a, b) in got:
                 assert j >= 0.7 and abs(got[(a, b)] - j) < 1e-9
+
+
+def test_pairs_of_one_text_are_made_in_several_tasks(spark):
+    text = "one two three four five six seven eight nine ten eleven"
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = spark.createDataFrame([(f"d{i:04d}", text) for i in range(2000)], "id string, body string")
+        made = near_duplicate_pairs(df, "id", "body").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in made) == 2000 * 1999 // 2 and len(made) > 1
