@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes a session and a folder with the Parquet tables ``documents`` (doc_id, text, lang,
-source, n_chars), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), and returns
-the result over the whole table.
+source, n_chars), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text), and
+returns the result over the whole table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, code_search, exact_search, html_text, language, packing, passages, scoring, simhash, token_counts
+from reviewlake.llm import (
+    best_fit, byte_bpe, code_search, collocations, exact_search, html_text, language, packing, passages, ranked_search,
+    scoring, simhash, token_counts,
+)
 from reviewlake.session import shared_dir
 from reviewlake.sources import read_table
 
@@ -94,3 +97,21 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return scoring.score_documents(docs.withColumn("held_out", remainder_of("doc_id", 10) == 0), "held_out")
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words attract each other most."""
+    shared_dir(spark)
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed whole into few sequences of at most 2048 tokens, with a checksum of each piece."""
+    pieces = best_fit.pack_whole_documents(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item the ten documents that match its words best."""
+    shared_dir(spark)
+    return ranked_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
