@@ -13,6 +13,19 @@ from pyspark.sql import types as T
 BATCH_BYTES = 4 << 20
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for; ``new`` lists those since it was emptied."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list = []
+
+    def __missing__(self, word: str | bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: str,
             max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of ``column``.

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.batches import by_size
+from reviewlake.llm.batches import Numbers, by_size
 from reviewlake.llm.packing import byte_letters
 
 # How the tokenizer cuts texts before it merges bytes.
@@ -37,19 +37,6 @@ CACHED_WORDS = 1_000_000
 WAITING = 1024
 
 
-class Numbers(dict):
-    """Numbers words in the order in which they are first asked for; ``new`` lists those since it was emptied."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = number = len(self)
-        return number
-
-
 class ByteEncoder:
     """Token ids of whole texts by a byte-level tokenizer, given as its JSON. Words met before are remembered."""
 

@@ -18,6 +18,7 @@ and empty texts have no words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,39 +31,63 @@ from reviewlake.functions.measures import floor_div
 from reviewlake.llm.batches import by_size
 
 LONGEST = 4
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 5_000
 # Proposals need this share of the frequency that the sample lets expect; a low one saves later passes.
 PROPOSED_FROM = 0.5
 TABLE_BITS = 26
-BATCH_BYTES = 16 << 20
-CACHED_WORDS = 1_000_000
-CUT = b"."  # stands for all places where texts are cut; never a word
-CUTS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
+# What each byte is to a text: 2 cuts it, 1 separates words, 0 belongs to a word.
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(b" \t")], KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 1, 2
+# Two independent hashes of words: random values of their bytes, weighted by powers of BASE.
+BYTE_VALUES = np.random.default_rng(3).integers(0, 1 << 64, (2, 256), np.uint64, endpoint=False)
+BASE = 0x5851F42D4C957F2D
+BATCH_BYTES = 2 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordCodes(dict):
-    """64-bit hashes of words, 0 for a cut."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = 0 if word == CUT else xxhash.xxh3_64_intdigest(word) | 1
-        return code
-
-
-def split_words(text: str | None) -> list[bytes]:
-    """The words of a text in lower case, with a ``CUT`` wherever it is cut and at its end."""
-    return [*(text or "").encode().lower().translate(CUTS).replace(CUT, b" . ").split(), CUT]
-
-
-def phrases(codes: np.ndarray, langs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one word, two words and so on: where phrases start, and a hash of the phrase for every position."""
-    inside, mixed = codes != 0, codes ^ langs * MIX
-    yield np.flatnonzero(inside), mixed
-    for n in range(1, LONGEST):
-        inside = inside[:-1] & (codes[n:] != 0)
-        mixed = (mixed[:-1] ^ mixed[:-1] >> np.uint64(29)) * MIX + codes[n:]
-        mixed ^= mixed >> np.uint64(32)
-        yield np.flatnonzero(inside), mixed
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of BASE and of its inverse, modulo 2^64."""
+    found = np.empty((2, size), np.uint64)
+    found[0], found[1] = BASE, pow(BASE, -1, 1 << 64)
+    found[:, 0] = 1
+    return tuple(np.cumprod(found, axis=1, out=found))
+
+
+class Words:
+    """All words of a batch of texts, as places in the joined bytes."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        texts = [(text or "").encode() for text in batch.column("text").to_pylist()]
+        self.joined = b"\n".join([*texts, b""]).lower()
+        data = np.frombuffer(self.joined, np.uint8)
+        kinds = KINDS[data]
+        edges = np.flatnonzero(np.diff(kinds == 0, prepend=False))  # the last byte is never a word's
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.cuts = np.cumsum(kinds == 2, dtype=np.int32)[self.starts]
+        in_text = np.diff(np.searchsorted(self.starts, np.cumsum([0, *(len(t) + 1 for t in texts)])))
+        langs = batch.column("lang").dictionary_encode()
+        self.langs = langs.dictionary.to_pylist()
+        self.lang = np.repeat(langs.indices.to_numpy(), in_text)
+        self.data = data
+
+    def hashes(self, number: int) -> np.ndarray:
+        up, down = powers(1 << max(21, len(self.data).bit_length()))
+        sums = np.cumsum(BYTE_VALUES[number][self.data] * up[:len(self.data)])
+        found = (sums[self.ends - 1] - np.where(self.starts > 0, sums[self.starts - 1], 0)) * down[self.starts]
+        return (found ^ found >> np.uint64(32)) * MIX
+
+    def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, two words and so on: where phrases start, and a hash of the phrase for every word."""
+        codes = self.hashes(0)
+        codes ^= codes >> np.uint64(29)
+        lang_codes = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang in self.langs], np.uint64)
+        mixed = codes ^ lang_codes[self.lang]
+        yield np.arange(len(codes)), mixed
+        for n in range(1, LONGEST):
+            mixed = (mixed[:-1] ^ mixed[:-1] >> np.uint64(29)) * MIX + codes[n:]
+            mixed ^= mixed >> np.uint64(32)
+            yield np.flatnonzero(self.cuts[n:] == self.cuts[:len(self.cuts) - n]), mixed
 
 
 def in_table(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -81,19 +106,10 @@ def as_table(codes: DataFrame) -> np.ndarray:
     return table
 
 
-def over_batches(docs: DataFrame, schema: str, count: Callable[[list, np.ndarray, np.ndarray, list], pa.RecordBatch]) -> DataFrame:
-    """``count`` applied to batches of texts: their words, word codes, and each word's place in a list of languages."""
+def over_batches(docs: DataFrame, schema: str, count: Callable[[Words], pa.RecordBatch]) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordCodes()
         for batch in by_size(batches, "text", BATCH_BYTES):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            split = [split_words(text) for text in batch.column("text").to_pylist()]
-            words = [word for text in split for word in text]
-            langs = batch.column("lang").dictionary_encode()
-            each = np.repeat(langs.indices.to_numpy(), list(map(len, split)))
-            codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-            yield count(words, codes, each, langs.dictionary.to_pylist())
+            yield count(Words(batch))
 
     return docs.mapInArrow(run, schema)
 
@@ -103,16 +119,16 @@ def phrase_counts(docs: DataFrame, table: np.ndarray | None, counted: np.ndarray
 
     Without ``table`` all phrases count, without ``counted`` also single words.
     """
-    def count(words: list, codes: np.ndarray, each: np.ndarray, langs: list) -> pa.RecordBatch:
-        lang_codes = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang in langs], np.uint64)
+    def count(words: Words) -> pa.RecordBatch:
         found, shorter = [], None
-        for at, mixed in phrases(codes, lang_codes[each]):
+        for at, mixed in words.phrases():
             if shorter is None:
                 at = at if counted is None else at[:0]
             elif table is not None:
-                both = lambda t: in_table(t, shorter[at]) & in_table(t, shorter[at + 1])
-                wanted = both(table)
-                at = at[wanted if counted is None else wanted & ~both(counted)]
+                proposed = in_table(table, shorter)
+                at = at[proposed[at] & proposed[at + 1]]
+                if counted is not None:
+                    at = at[~(in_table(counted, shorter[at]) & in_table(counted, shorter[at + 1]))]
             found.append(mixed[at])
             shorter = mixed
         found, n = np.unique(np.concatenate(found), return_counts=True)
@@ -136,22 +152,24 @@ def frequent_table(docs: DataFrame, least: int, sample: DataFrame, expected: flo
 def exact_counts(docs: DataFrame, table: np.ndarray, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of the phrases in ``table`` with at least ``least`` occurrences; for the empty
     phrase, the number of words in the language."""
-    def count(words: list, codes: np.ndarray, each: np.ndarray, langs: list) -> pa.RecordBatch:
-        lang_codes = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang in langs], np.uint64)
-        in_all = np.bincount(each[codes != 0], minlength=len(langs))
-        lang, phrase, n = [np.arange(len(langs))], [b""] * len(langs), [in_all]
-        for size, (at, mixed) in enumerate(phrases(codes, lang_codes[each]), 1):
+    def count(words: Words) -> pa.RecordBatch:
+        lang, phrase, n = [np.arange(len(words.langs))], [b""] * len(words.langs), [np.bincount(words.lang, minlength=len(words.langs))]
+        second = words.hashes(1)
+        for size, (at, mixed) in enumerate(words.phrases()):
             at = at[in_table(table, mixed[at])]
-            # A hash may stand for several phrases, so the words themselves tell them apart.
-            places: dict[tuple, int] = {}
-            keys = zip(each[at].tolist(), *([words[i] for i in (at + k).tolist()] for k in range(size)))
-            numbers = np.fromiter((places.setdefault(key, len(places)) for key in keys), np.int64, len(at))
-            lang.append(np.fromiter((key[0] for key in places), np.int64, len(places)))
-            phrase += [b" ".join(key[1:]) for key in places]
-            n.append(np.bincount(numbers, minlength=len(places)))
+            _, first, same = np.unique(mixed[at], return_index=True, return_inverse=True)
+            # Different phrases with one hash are told apart by the other.
+            other = sum((second[at + k] * np.uint64(2 * k + 1) for k in range(size + 1)), np.zeros(len(at), np.uint64))
+            if (other != other[first][same]).any():
+                _, first, same = np.unique(np.column_stack([mixed[at], other]), axis=0, return_index=True, return_inverse=True)
+            lang.append(words.lang[at[first]])
+            spans = zip(words.starts[at[first]].tolist(), words.ends[at[first] + size].tolist())
+            phrase += [b" ".join(words.joined[a:b].split()) for a, b in spans]
+            n.append(np.bincount(same, minlength=len(first)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()).take(pa.array(np.concatenate(lang))), pa.array(phrase, pa.binary()).cast(pa.string()),
-             pa.array(np.concatenate(n).astype(np.int64))], names=["lang", "phrase", "n"])
+            [pa.array(words.langs, pa.string()).take(pa.array(np.concatenate(lang))),
+             pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(np.concatenate(n).astype(np.int64))],
+            names=["lang", "phrase", "n"])
 
     return (over_batches(docs, "lang string, phrase string, n long", count).groupBy("lang", "phrase")
             .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")))
