@@ -41,7 +41,7 @@ KINDS[list(b" \t")], KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 1, 2
 # Two independent hashes of words: random values of their bytes, weighted by powers of BASE.
 BYTE_VALUES = np.random.default_rng(3).integers(0, 1 << 64, (2, 256), np.uint64, endpoint=False)
 BASE = 0x5851F42D4C957F2D
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 7 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
