@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators.components import connected_components
+from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.operators.near_duplicates import near_duplicate_pairs
 from reviewlake.plans import aggregates as A
 from reviewlake.plans import approximate as P
@@ -24,9 +25,11 @@ from reviewlake.plans import quality as Q
 from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
 from reviewlake.plans import text_model as T
+from reviewlake.plans import recommendations as N
+from reviewlake.plans import refresh, warehouse
 from reviewlake.plans import votes as V
-from reviewlake.schemas import DIMENSION_KEYS
-from reviewlake.session import scratch_path
+from reviewlake.schemas import CURATED_COLUMNS, DIMENSION_KEYS
+from reviewlake.session import scratch_path, shared_dir
 from reviewlake.sources import read_parquet, read_table, write_parquet
 from reviewlake.sources.catalog import point_table, write_clustered
 from reviewlake.sources.parquet import stored_bytes
@@ -40,17 +43,18 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 
 
-def curated_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated reviews of the folder's raw lines, pinned in the shared folder.
+def curated_reviews(spark: SparkSession, folder: str, columns: list[str] = CURATED_COLUMNS) -> DataFrame:
+    """``columns`` of the curated reviews of the folder's raw lines, pinned in the shared folder.
 
     Pinning (a reliable checkpoint) lets the several passes of the star
     schema and reports read curation's result instead of recomputing it.
     """
-    return C.curate_reviews(raw_lines(spark, folder)).checkpoint(eager=True)
+    shared_dir(spark)
+    return C.curate_reviews(raw_lines(spark, folder)).select(*columns).checkpoint(eager=True)
 
 
 def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return S.build_star(curated_reviews(spark, folder))
+    return S.build_star(curated_reviews(spark, folder, S.STAR_INPUTS))
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -238,7 +242,7 @@ def dim_customer(spark, folder):
 
 def fact_reviews(spark, folder):
     """The fact, keyed by dimensions written in the same run, written as a staged table."""
-    curated = curated_reviews(spark, folder)
+    curated = curated_reviews(spark, folder, S.STAR_INPUTS)
     dims = {"dim_customer": stored(spark, S.dim_customer(curated), "dim_customer"),
             "dim_product": stored(spark, S.dim_product(curated), "dim_product"),
             "dim_category": stored(spark, S.dim_category(curated), "dim_category")}
@@ -247,14 +251,14 @@ def fact_reviews(spark, folder):
 
 
 def star_integrity_checks(spark, folder):
-    curated = curated_reviews(spark, folder)
+    curated = curated_reviews(spark, folder, S.STAR_INPUTS)
     staged = {name: stored(spark, table, name) for name, table in S.build_star(curated).items()}
     return Q.star_integrity_checks(curated, staged)
 
 
 # Reports. Each looks up only the keys it uses.
 def _report_tables(spark, folder, with_products=False):
-    curated = curated_reviews(spark, folder)
+    curated = curated_reviews(spark, folder, S.STAR_INPUTS)
     categories = S.dim_category(curated)
     products = S.dim_product(curated) if with_products else None
     return S.fact_reviews(curated, None, products, categories), categories, products, S.dim_date(curated)
@@ -287,9 +291,48 @@ def product_performance(spark, folder):
 
 # Vote counts.
 def upsert_latest_votes_into_curated(spark, folder):
-    """The curated table rewritten with each review's latest vote counts, as stored."""
-    merged = V.upsert_latest_votes(_curated(spark, folder), read_table(spark, folder, "vote_snapshots"))
-    return stored(spark, merged, "curated_reviews")
+    """The curated table rewritten with each review's latest vote counts; returns the counts as stored."""
+    merged = V.apply_latest_votes(_curated(spark, folder), read_table(spark, folder, "vote_snapshots"))
+    return stored(spark, merged, "curated_reviews").select(*V.VOTE_COLUMNS)
+
+
+def helpfulness_as_of_month_end(spark, folder):
+    """Mean helpfulness per category at every month's end, from the votes known then."""
+    snapshots = read_table(spark, folder, "vote_snapshots")
+    return V.helpfulness_as_of_month_end(_curated(spark, folder), snapshots)
+
+
+# Landing batches.
+def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of all listed files, with the batch that each file landed in."""
+    files = landed_files(spark, folder).select("source_file", "batch_id")
+    return raw_lines(spark, folder).join(broadcast_if_small(files), "source_file")
+
+
+def incremental_warehouse_load(spark, folder, database="review_history"):
+    """The star schema loaded batch by batch; returns the fact with its customers' and products' ids."""
+    lines = landed_lines(spark, folder)
+    # One row per batch.
+    batches = sorted(r["batch_id"] for r in landed_files(spark, folder).select("batch_id").distinct().collect())
+    root = scratch_path(spark, "warehouse")
+    for batch in batches:
+        warehouse.load_batch(spark, lines.where(F.col("batch_id") == batch), batch, root)
+    warehouse.publish(spark, root, database)
+    return warehouse.fact_with_ids(spark, database)
+
+
+def withdraw_landed_batch(spark, folder, batch=6):
+    """The stored curated table after one landing batch was taken back."""
+    root = scratch_path(spark, "curated-state")
+    refresh.append_lines(spark, landed_lines(spark, folder), root)
+    refresh.withdraw_batch(spark, root, batch)
+    return stored(spark, refresh.curated_state(spark, root), "curated_reviews")
+
+
+# What customers have in common.
+def also_reviewed_products(spark, folder):
+    """Per product the ten others that most of its reviewers also reviewed."""
+    return N.also_reviewed_products(curated_reviews(spark, folder, ["customer_id", "product_id"]))
 
 
 # Approximate summaries.
@@ -302,7 +345,7 @@ def approx_helpful_ratio_quantiles(spark, folder):
 
 
 def approx_heavy_hitter_products(spark, folder):
-    return P.heavy_hitter_products(curated_reviews(spark, folder))
+    return P.heavy_hitter_products(curated_reviews(spark, folder, ["product_id"]))
 
 
 # Graph, text similarity and text model.
@@ -312,7 +355,7 @@ def co_review_product_components(spark, folder):
     Nodes are prefixed so that products ("0...") sort before customers
     ("1..."); the smallest node of a component is therefore a product.
     """
-    curated = curated_reviews(spark, folder)
+    curated = curated_reviews(spark, folder, ["customer_id", "product_id"])
     edges = curated.select(F.concat(F.lit("1"), "customer_id").alias("a"),
                            F.concat(F.lit("0"), "product_id").alias("b")).distinct()
     labels = connected_components(edges).filter(F.col("node").startswith("0"))
@@ -340,14 +383,14 @@ CO_REVIEW_COMPONENTS_SQL = _components_sql()
 
 
 def near_duplicate_reviews(spark, folder):
-    curated = curated_reviews(spark, folder)
+    curated = curated_reviews(spark, folder, ["review_id", "review_body"])
     pairs = near_duplicate_pairs(curated, "review_id", "review_body")
     return pairs.select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"),
                         "similarity")
 
 
 def rating_from_text_model(spark, folder):
-    curated = curated_reviews(spark, folder)
+    curated = curated_reviews(spark, folder, ["review_id", "star_rating", "review_headline", "review_body"])
     return T.rating_from_text(curated, scratch_path(spark, "rating-model"))
 
 

@@ -14,6 +14,7 @@ Spark partitions the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -53,10 +54,10 @@ def typed_fields() -> dict[str, Column]:
     }
 
 
-def type_lines(raw: DataFrame) -> DataFrame:
-    """Typed review fields of every raw line, in curated column order."""
+def type_lines(raw: DataFrame, *others: str) -> DataFrame:
+    """Typed review fields of every raw line, in curated column order, and ``others`` as they are."""
     fields = typed_fields()
-    return raw.select(*[fields[c].alias(c) for c in LINE_COLUMNS])
+    return raw.select(*[fields[c].alias(c) for c in LINE_COLUMNS], *others)
 
 
 def cast_raw_fields(raw: DataFrame) -> DataFrame:
@@ -94,12 +95,12 @@ def survivor_order() -> list:
     return order
 
 
-def finish_curated(kept: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Add the helpfulness ratio and processing time and project the curated columns."""
+def finish_curated(kept: DataFrame, processed_at: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Add the helpfulness ratio and processing time and project the curated columns, and those in ``keep``."""
     stamp = F.lit(processed_at).cast("timestamp") if processed_at else F.current_timestamp()
     return (kept.withColumn("helpful_ratio", helpful_ratio("helpful_votes", "total_votes"))
                 .withColumn("etl_processed_at", stamp)
-                .select(*CURATED_COLUMNS))
+                .select(*CURATED_COLUMNS, *keep))
 
 
 def curate_reviews(raw: DataFrame, processed_at: datetime | None = None) -> DataFrame:

@@ -34,44 +34,44 @@ def duplicate_review_ids_report(raw: DataFrame) -> DataFrame:
                   .select("review_id", "line_count", "version_count", "file_count"))
 
 
-def _line_hash(seed: str):
-    parts = []
-    for c in RAW_REVIEW_FIELDS:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.xxhash64(F.lit(seed), *parts).cast("decimal(38,0)")
+def _line_digest():
+    """A SHA-256 of the review fields; NULL differs from every text."""
+    fields = [F.coalesce(F.concat(F.char_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_REVIEW_FIELDS]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
 
 
 def retried_file_detection(raw: DataFrame, landed: DataFrame) -> DataFrame:
-    """Files whose lines repeat an earlier-landed file's lines exactly (as multisets).
+    """Files whose every line already occurs in one earlier-landed file.
 
-    Each file gets an order-independent fingerprint (line count, distinct
-    lines and two sums of per-line hashes). Files sharing a fingerprint are
-    candidates; each candidate is then compared line for line with the first
-    file of its group, so a hash collision can never report a false repeat.
+    Files with the same set of lines are compared as one. A set that contains another holds its rarest line
+    too, so only the sets with that line are candidates, and these are compared line for line. Lines travel
+    as digests.
     """
-    versions = raw.groupBy("source_file", *RAW_REVIEW_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-    prints = versions.groupBy("source_file").agg(
-        F.sum("_n").alias("line_count"), F.count(F.lit(1)).alias("_versions"),
-        F.sum(_line_hash("a") * F.col("_n")).alias("_h1"),
-        F.sum(_line_hash("b") * F.col("_n")).alias("_h2"))
-    files = prints.join(landed.select("source_file", "landed_at"), "source_file")
-    group = Window.partitionBy("line_count", "_versions", "_h1", "_h2")
-    first = F.min(F.struct("landed_at", "source_file")).over(group)
-    candidates = (files.withColumn("original_file", first["source_file"])
-                       .filter(F.col("original_file") != F.col("source_file"))
-                       .select("source_file", "original_file", "line_count", "_versions"))
-    mine = versions.join(candidates.select("source_file", "original_file"), "source_file")
-    theirs = versions.select(F.col("source_file").alias("original_file"),
-                             *[F.col(c).alias(f"_o_{c}") for c in RAW_REVIEW_FIELDS],
-                             F.col("_n").alias("_o_n"))
-    cond = [mine["original_file"] == theirs["original_file"], mine["_n"] == theirs["_o_n"]]
-    cond += [mine[c].eqNullSafe(theirs[f"_o_{c}"]) for c in RAW_REVIEW_FIELDS]
-    matched = (mine.join(theirs, cond, "inner")
-                   .groupBy(mine["source_file"]).agg(F.count(F.lit(1)).alias("_matched")))
-    return (candidates.join(matched, "source_file")
-                      .filter(F.col("_matched") == F.col("_versions"))
-                      .select("source_file", "original_file",
-                              F.col("line_count").cast("long").alias("line_count")))
+    lines = raw.groupBy("source_file", _line_digest().alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
+    half = lambda start: F.conv(F.hex(F.substring("_line", start, 8)), 16, 10).cast("decimal(38,0)")
+    files = (lines.groupBy("source_file")
+             .agg(F.sum("_n").cast("long").alias("line_count"), F.count(F.lit(1)).alias("_size"),
+                  F.sum(half(1)).alias("_h1"), F.sum(half(9)).alias("_h2"))
+             .join(landed.select("source_file", F.struct("landed_at", "source_file").alias("_place")), "source_file")
+             .checkpoint())
+    same = ["_size", "_h1", "_h2"]
+    sets = files.groupBy(*same).agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    members = (lines.join(sets.select(F.col("_first.source_file").alias("source_file"), "_size", "_first", "_last"), "source_file")
+               .select("_first", "_last", "_size", "_line").checkpoint())
+    held = members.groupBy("_line").agg(F.count(F.lit(1)).alias("_files"))
+    rarest = (members.join(held, "_line").groupBy("_first", "_last", "_size")
+              .agg(F.min(F.struct("_files", "_line")).alias("_rarest"))
+              .select("_first", "_last", "_size", F.col("_rarest._line").alias("_line")))
+    other = members.select(F.col("_first").alias("_other"), F.col("_size").alias("_other_size"), "_line")
+    candidates = (rarest.join(other, "_line").where("_other_size > _size and _other < _last")
+                  .select("_first", "_size", "_other"))
+    matched = (members.select("_first", "_line").join(candidates, "_first").join(other.drop("_other_size"), ["_other", "_line"])
+               .groupBy("_first", "_size", "_other").agg(F.count(F.lit(1)).alias("_common")).where("_common = _size")
+               .groupBy("_first").agg(F.min("_other").alias("_other")))
+    originals = (sets.join(matched, "_first", "left")
+                 .select(*same, F.least("_first", F.coalesce("_other", "_first")).alias("_original")))
+    return (files.join(originals, same).where("_original < _place")
+            .select("source_file", F.col("_original.source_file").alias("original_file"), "line_count"))
 
 
 def late_arriving_reviews(raw: DataFrame, landed: DataFrame) -> DataFrame:
@@ -170,17 +170,15 @@ FROM f LEFT JOIN l USING (batch_id)
 """
 
 RETRIED_FILE_DETECTION_SQL = f"""
-WITH c AS (
-  SELECT source_file, count(*) AS line_count,
-         list(struct_pack({", ".join(f"{c} := {c}" for c in RAW_REVIEW_FIELDS)})
-              ORDER BY {", ".join(f"{c} NULLS FIRST" for c in RAW_REVIEW_FIELDS)}) AS content
-  FROM review_rows GROUP BY source_file),
-r AS (
-  SELECT c.source_file, c.line_count, c.content, f.landed_at,
-         first_value(c.source_file) OVER (PARTITION BY c.content ORDER BY f.landed_at, c.source_file)
-           AS original_file
-  FROM c JOIN landed_files f USING (source_file))
-SELECT source_file, original_file, line_count FROM r WHERE source_file <> original_file
+WITH l AS (SELECT DISTINCT source_file, struct_pack({", ".join(f"{c} := {c}" for c in RAW_REVIEW_FIELDS)}) AS line FROM review_rows),
+f AS (SELECT source_file, landed_at, count(*) AS line_count FROM review_rows JOIN landed_files USING (source_file) GROUP BY ALL),
+p AS (
+  SELECT a.source_file, a.line_count, b.source_file AS original_file, b.landed_at
+  FROM f a JOIN f b ON (b.landed_at, b.source_file) < (a.landed_at, a.source_file)
+  WHERE NOT EXISTS (SELECT line FROM l WHERE l.source_file = a.source_file
+                    EXCEPT SELECT line FROM l WHERE l.source_file = b.source_file))
+SELECT source_file, arg_min(original_file, (landed_at, original_file)) AS original_file, any_value(line_count) AS line_count
+FROM p GROUP BY source_file
 """
 
 

@@ -11,7 +11,7 @@ Earlier runs' folders stay until their owner removes them.
 
 Incremental curation appends each batch's surviving lines to the curated state
 and picks the survivor per review id when the table is read, so a batch costs
-what the batch holds. Now and then the appended parts are merged into one. A
+what the batch holds and can be withdrawn again. Now and then the appended parts are merged into one. A
 commit file per batch names the folders in force, together with the list of
 files taken in, so a restart neither loses nor re-applies a file.
 """
@@ -34,7 +34,7 @@ from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
 from reviewlake.schemas import CURATED_SCHEMA, STAR_TABLES, ddl
 from reviewlake.sources.catalog import (
-    FACT_BUCKETS, bulk_load, create_star_tables, point_table, publish_star_tables,
+    FACT_BUCKETS, bulk_load, create_star_tables, point_table, point_view, publish_star_tables,
 )
 from reviewlake.sources.parquet import read_parquet, write_parquet
 from reviewlake.sources.parts import commit, latest_commit, read_folders
@@ -83,6 +83,16 @@ def curate_landing(spark: SparkSession, raw_root: str, curated_path: str,
     return counts
 
 
+def refresh_curated(spark: SparkSession, raw_root: str, out_root: str, database: str,
+                    processed_at: datetime | None = None) -> dict[str, int]:
+    """Curate the landing folder into a new folder and let ``curated`` of ``database`` show it; the funnel counts."""
+    path = f"{out_root.rstrip('/')}/curated-{uuid.uuid4().hex[:12]}"
+    funnel = curate_landing(spark, raw_root, path, processed_at)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    point_view(spark, f"`{database}`.`curated`", path)
+    return funnel
+
+
 def build_analytics_aggregates(spark: SparkSession, curated_path: str,
                                out_root: str) -> dict[str, int]:
     """Write the five analytics tables from the curated table; rows per table."""
@@ -166,7 +176,7 @@ def full_refresh(spark: SparkSession, raw_root: str, out_root: str, database: st
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     funnel = curate_landing(spark, raw_root, curated_path, processed_at)
-    point_table(spark, f"`{database}`.`curated`", curated_path)
+    point_view(spark, f"`{database}`.`curated`", curated_path)
     counts.append(("curated", funnel["final_rows"]))
     step_done("curate")
     aggregates = build_analytics_aggregates(spark, curated_path, f"{root}/analytics")
@@ -186,34 +196,76 @@ def full_refresh(spark: SparkSession, raw_root: str, out_root: str, database: st
 # Incremental curation.
 # Appended parts that a read has to merge, at most; one more and they are merged for good.
 MOST_PARTS = 32
+# Parts hold the best line of each review in each batch, so that any batch can be taken back later.
+PART_SCHEMA = [*CURATED_SCHEMA, ("batch_id", "bigint")]
 
 
-def surviving_rows(rows: DataFrame) -> DataFrame:
-    """One row per review id under the survivor rule, out of rows with the curated columns.
+def surviving_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per review id (and ``per``) under the survivor rule, out of rows with the curated columns.
 
     Equal lines keep the earliest processing time. The rule is a minimum, so
     rows may be merged in any grouping and order.
     """
     payload = [c for c in C.LINE_COLUMNS if c != "review_id"] + ["etl_processed_at"]
-    kept = pick_per_key(rows, ["review_id"], C.survivor_order() + ["etl_processed_at"], payload)
+    kept = pick_per_key(rows, ["review_id", *per], C.survivor_order() + ["etl_processed_at"], payload)
     return (kept.withColumn("helpful_ratio", helpful_ratio("helpful_votes", "total_votes"))
-                .select(*[name for name, _ in CURATED_SCHEMA]))
+                .select(*[name for name, _ in CURATED_SCHEMA], *per))
 
 
-def merge_if_many(spark: SparkSession, root: str, folders: list[str], most: int = MOST_PARTS) -> list[str]:
+def merge_if_many(spark: SparkSession, root: str, folders: list[str], most: int = MOST_PARTS,
+                  per: Sequence[str] = (), withdrawn: Sequence[int] = ()) -> list[str]:
     """``folders``, or one new folder with their surviving rows if there are more than ``most``."""
     if len(folders) <= most:
         return folders
     merged = f"{root}/curated-merged-{uuid.uuid4().hex[:12]}"
-    write_parquet(surviving_rows(read_folders(spark, folders, ddl(CURATED_SCHEMA))), merged)
+    schema = PART_SCHEMA if per else CURATED_SCHEMA
+    rows = read_folders(spark, folders, ddl(schema))
+    if withdrawn:
+        rows = rows.where(~F.col("batch_id").isin(*withdrawn))
+    write_parquet(surviving_rows(rows, per), merged)
     return [merged]
 
 
+def append_lines(spark: SparkSession, lines: DataFrame, state_root: str, taken: str | None = None,
+                 most_parts: int = MOST_PARTS) -> None:
+    """Add raw lines with a ``batch_id`` to the curated state and commit it, with a listing of files taken in."""
+    root = state_root.rstrip("/")
+    state = latest_commit(spark, root)
+    part = f"{root}/curated-{uuid.uuid4().hex[:12]}"
+    write_parquet(surviving_rows(C.finish_curated(C.valid_lines(C.type_lines(lines, "batch_id")), keep=["batch_id"]),
+                                 ["batch_id"]), part)
+    parts = merge_if_many(spark, root, [*state.get("curated", []), part], most_parts, ["batch_id"], state.get("withdrawn", []))
+    commit(spark, root, {**state, "curated": parts, "files": [*state.get("files", []), *([taken] if taken else [])]})
+
+
+def withdraw_batch(spark: SparkSession, state_root: str, batch: int) -> None:
+    """Take back what ``batch`` brought into the curated state; reviews fall back to their best line of another batch.
+
+    Only the commit changes: reads pass over the batch's rows, and the next merge of parts leaves them out. Its
+    files stay known and are not taken in again. Withdrawing an unknown batch, or one twice, changes nothing.
+    """
+    root = state_root.rstrip("/")
+    state = latest_commit(spark, root)
+    if state and batch not in state.get("withdrawn", []):
+        commit(spark, root, {**state, "withdrawn": [*state.get("withdrawn", []), batch]})
+
+
+def curated_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """The curated table as of the last commit, without withdrawn batches."""
+    state = latest_commit(spark, state_root.rstrip("/"))
+    rows = read_folders(spark, state.get("curated", []), ddl(PART_SCHEMA))
+    if state.get("withdrawn"):
+        rows = rows.where(~F.col("batch_id").isin(*state["withdrawn"]))
+    return surviving_rows(rows)
+
+
 def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, state_root: str,
                      batch: int, most_parts: int = MOST_PARTS) -> None:
     """Apply one batch: read its files not yet taken in, append their survivors, commit."""
     root = state_root.rstrip("/")
     state = latest_commit(spark, root)
+    if batch in state.get("withdrawn", []):
+        return
     known = read_folders(spark, state.get("files", []), "source_file string, batch_id bigint")
     todo = (landed.filter(F.col("batch_id") == batch).select("source_file", "batch_id")
                   .join(known.select("source_file"), "source_file", "left_anti"))
@@ -221,12 +273,9 @@ def curate_increment(spark: SparkSession, raw_root: str, landed: DataFrame, stat
     write_parquet(todo, taken)
     # The file names of one batch: a listing the size of the batch, not of the data.
     files = [r["source_file"] for r in read_parquet(spark, taken).select("source_file").collect()]
-    if not files:
-        return
-    part = f"{root}/curated-{uuid.uuid4().hex[:12]}"
-    write_parquet(C.curate_reviews(read_raw_tsv(spark, raw_root, files=files)), part)
-    commit(spark, root, {"curated": merge_if_many(spark, root, [*state.get("curated", []), part], most_parts),
-                         "files": [*state.get("files", []), taken]})
+    if files:
+        lines = read_raw_tsv(spark, raw_root, files=files).withColumn("batch_id", F.lit(batch).cast("bigint"))
+        append_lines(spark, lines, root, taken, most_parts)
 
 
 def curate_incrementally(spark: SparkSession, raw_root: str, landed: DataFrame, state_root: str,
@@ -234,5 +283,4 @@ def curate_incrementally(spark: SparkSession, raw_root: str, landed: DataFrame,
     """Apply ``batches`` in order and return the curated table as of the last committed batch."""
     for batch in batches:
         curate_increment(spark, raw_root, landed, state_root, batch, most_parts)
-    parts = latest_commit(spark, state_root.rstrip("/")).get("curated", [])
-    return surviving_rows(read_folders(spark, parts, ddl(CURATED_SCHEMA)))
+    return curated_state(spark, state_root)

@@ -15,6 +15,11 @@ from reviewlake.functions import date_key
 from reviewlake.operators import dense_keys, pick_per_key
 from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.plans.curation import CURATED_REVIEWS_SQL
+from reviewlake.schemas import CURATED_COLUMNS
+
+
+# What the star schema takes from curated reviews: all but the texts and the processing time.
+STAR_INPUTS = [c for c in CURATED_COLUMNS if c not in ("review_headline", "review_body", "etl_processed_at")]
 
 
 def dim_date(curated: DataFrame) -> DataFrame:
@@ -78,16 +83,24 @@ def fact_reviews(curated: DataFrame, customers: DataFrame | None, products: Data
     base = curated.select("review_id", "customer_id", "product_id", "product_category",
                           "marketplace", "review_date", "star_rating", "helpful_votes",
                           "total_votes", "helpful_ratio", "verified_purchase", "vine")
+    return with_surrogate_keys(base, customers, products, categories).select(*fact_columns())
+
+
+def with_surrogate_keys(curated: DataFrame, customers: DataFrame | None, products: DataFrame | None,
+                        categories: DataFrame) -> DataFrame:
+    """``curated`` with the keys of its customer, product and category."""
     cats = broadcast_if_small(categories.select("category_key", "product_category", "marketplace"))
-    with_cat = base.join(cats, _category_match(base, cats), "left").select(
-        *[base[c] for c in base.columns], cats["category_key"])
-    joined = _with_key(_with_key(with_cat, customers, "customer_id", "customer_key"),
-                       products, "product_id", "product_key")
-    return joined.select(
-        "review_id", "customer_key", "product_key", date_key("review_date").alias("date_key"),
-        "category_key", "star_rating", "helpful_votes", "total_votes", "helpful_ratio",
-        F.col("verified_purchase").alias("verified_purchase_flag"),
-        F.col("vine").alias("vine_flag"))
+    with_cat = curated.join(cats, _category_match(curated, cats), "left").select(
+        *[curated[c] for c in curated.columns], cats["category_key"])
+    return _with_key(_with_key(with_cat, customers, "customer_id", "customer_key"),
+                     products, "product_id", "product_key")
+
+
+def fact_columns() -> list[Column]:
+    """The fact's columns out of curated reviews with surrogate keys."""
+    return [F.col("review_id"), F.col("customer_key"), F.col("product_key"), date_key("review_date").alias("date_key"),
+            F.col("category_key"), F.col("star_rating"), F.col("helpful_votes"), F.col("total_votes"), F.col("helpful_ratio"),
+            F.col("verified_purchase").alias("verified_purchase_flag"), F.col("vine").alias("vine_flag")]
 
 
 def build_star(curated: DataFrame, partitions: int | None = None) -> dict[str, DataFrame]:

@@ -35,6 +35,16 @@ def point_table(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.createTable(table, path, source="parquet")
 
 
+def point_view(spark: SparkSession, view: str, path: str) -> None:
+    """Make ``view`` read the Parquet folder ``path``.
+
+    Unlike a table, of which a session remembers the files, a view shows its new folder to all open sessions.
+    """
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
+        forget_table(spark, view)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+
+
 def create_star_tables(spark: SparkSession, database: str, location: str,
                        fact_buckets: int = FACT_BUCKETS, suffix: str = "") -> None:
     """Create the database and its five typed star tables below ``location``.
@@ -110,28 +120,21 @@ def write_clustered(df: DataFrame, table: str, path: str, bucket_by: str | None
     return df.sparkSession.table(table)
 
 
-def register_curated(spark: SparkSession, curated_path: str, view: str = "curated") -> None:
-    """Make the curated Parquet folder queryable as ``view``, in place of the one before.
-
-    A refresh that wrote a new folder calls this at its end; whoever queries the name need not.
-    """
-    spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{curated_path}`")
-
-
-def register_tables(spark: SparkSession, raw_root: str, curated_path: str,
+def register_tables(spark: SparkSession, raw_root: str, curated_table: str,
                     raw_view: str = "raw", curated_view: str = "curated") -> None:
-    """Make the raw landing folder and the curated Parquet folder queryable by name.
+    """Make the raw landing folder and the curated table queryable by short names.
 
     Both are catalog views, so other sessions on the same catalog see them and they
-    outlive this one. Their definition re-reads the folder each time they are
-    queried, so files added later, at any depth, are seen without registering
-    again. The raw view applies the per-file header mapping of the TSV reader and
-    holds the 15 review fields as strings.
+    outlive this one. The raw view re-reads the folder each time it is queried, so
+    files added later, at any depth, are seen without registering again. It applies
+    the per-file header mapping of the TSV reader and holds the 15 review fields as
+    strings. The curated view follows ``curated_table`` (such as ``reviews.curated``),
+    which every refresh lets show its own result.
     """
     fields = ", ".join(f"`{f}`" for f in RAW_REVIEW_FIELDS)
     spark.sql(f"CREATE OR REPLACE VIEW `{raw_view}` AS "
               f"SELECT {fields} FROM ({raw_tsv_sql(spark, raw_root)})")
-    register_curated(spark, curated_path, curated_view)
+    spark.sql(f"CREATE OR REPLACE VIEW `{curated_view}` AS SELECT * FROM {curated_table}")
 
 
 def describe_columns(spark: SparkSession, tables: list[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import broadcast_if_small
 from reviewlake.schemas import RAW_REVIEW_FIELDS
+from reviewlake.session import shared_dir
 
 
 # Scheme and authority of a file URI, such as ``file:`` or ``hdfs://namenode:8020``.
@@ -76,7 +77,9 @@ def lines_to_fields(lines: DataFrame, root_path: str,
     names = F.array(*[F.lit(f.lower()) for f in fields])
     lowered = F.transform("_fields", lambda name: F.lower(F.trim(name)))
     is_header = (F.size("_fields") >= len(fields)) & (F.size(F.array_except(names, lowered)) == 0)
-    headers = split.filter(is_header).groupBy("_path").agg(F.min(lowered).alias("_header"))
+    # Pinned, so that the lines are scanned once for headers and once for data.
+    shared_dir(lines.sparkSession)
+    headers = split.filter(is_header).groupBy("_path").agg(F.min(lowered).alias("_header")).checkpoint()
     data = split.filter(~is_header).join(broadcast_if_small(headers), "_path", "left")
     data = data.filter(F.when(F.col("_header").isNotNull(), True).otherwise(
         F.raise_error(F.concat(F.lit("no header with all review fields in "), "_path")).cast("boolean")))

@@ -15,6 +15,7 @@ from reviewlake.plans import approximate as P
 from reviewlake.plans import curation as C
 from reviewlake.plans import landing as L
 from reviewlake.plans import quality as Q
+from reviewlake.plans import recommendations as N
 from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
 from reviewlake.plans import votes as V
@@ -62,6 +63,8 @@ CASES = {
     "reviewer_cohorts": (jobs.reviewer_cohorts, X.REVIEWER_COHORTS_SQL),
     "approx_heavy_hitter_products": (jobs.approx_heavy_hitter_products, P.HEAVY_HITTER_PRODUCTS_SQL),
     "co_review_product_components": (jobs.co_review_product_components, jobs.CO_REVIEW_COMPONENTS_SQL),
+    "helpfulness_as_of_month_end": (jobs.helpfulness_as_of_month_end, V.HELPFULNESS_AS_OF_MONTH_END_SQL),
+    "also_reviewed_products": (jobs.also_reviewed_products, N.ALSO_REVIEWED_PRODUCTS_SQL),
     "upsert_latest_votes_into_curated": (jobs.upsert_latest_votes_into_curated, V.UPSERT_LATEST_VOTES_SQL),
 }
 

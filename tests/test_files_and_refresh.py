@@ -9,7 +9,7 @@ from reviewlake.plans import refresh
 from reviewlake.schemas import RAW_REVIEW_FIELDS
 from reviewlake.sources import read_raw_tsv
 from reviewlake.sources.catalog import (
-    bulk_load, create_star_tables, point_table, register_curated, register_tables, rows_by_category,
+    bulk_load, create_star_tables, point_table, register_tables, rows_by_category,
 )
 from reviewlake.sources.parts import latest_commit
 
@@ -61,17 +61,16 @@ def test_reader_maps_headers_and_keeps_text(spark, scratch):
 def test_registered_views_see_new_files_from_another_session(spark, scratch):
     landing = f"{scratch}/landing"
     _landing(landing)
-    curated = f"{scratch}/out/curated"
-    refresh.curate_landing(spark, landing, curated)
-    register_tables(spark, landing, curated, raw_view="raw_t", curated_view="curated_t")
+    refresh.refresh_curated(spark, landing, f"{scratch}/out", "reviews_t0")
+    register_tables(spark, landing, "reviews_t0.curated", raw_view="raw_t", curated_view="curated_t")
     registering, spark = spark, spark.newSession()
     assert spark.table("raw_t").count() == 4
     assert spark.table("curated_t").count() == 2
     _write(f"{landing}/raw/product_category=Wireless/late.tsv.gz", list(RAW_REVIEW_FIELDS),
            [[_line(review_id="R9")[c] for c in RAW_REVIEW_FIELDS]])
     assert spark.table("raw_t").count() == 5
-    refresh.curate_landing(registering, landing, f"{scratch}/out/curated-2")
-    register_curated(registering, f"{scratch}/out/curated-2", "curated_t")
+    # The refresh itself shows under the name; nothing is registered again.
+    refresh.refresh_curated(registering, landing, f"{scratch}/out", "reviews_t0")
     assert {tuple(r) for r in rows_by_category(spark, ["raw_t", "curated_t"]).collect()} == {
         ("raw_t", "Video Games", 5), ("curated_t", "Video Games", 3)}
     assert spark.table("raw_t").columns == list(RAW_REVIEW_FIELDS)
@@ -188,6 +187,12 @@ def test_reader_takes_columns_by_name_and_keeps_paths(spark, scratch):
     assert [row[f] for f in RAW_REVIEW_FIELDS] == [_line()[f] for f in RAW_REVIEW_FIELDS]
 
 
+def test_lines_are_scanned_once_for_data(spark, scratch):
+    _landing(scratch)
+    plan = read_raw_tsv(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [value") == 1  # the headers come from a pinned table
+
+
 def test_reader_names_a_file_without_a_header(spark, scratch):
     _landing(scratch)
     _write(f"{scratch}/raw/bad.tsv.gz", list(RAW_REVIEW_FIELDS)[:-1], [["x"] * 14])
