@@ -24,6 +24,7 @@ from reviewlake.plans import landing as L
 from reviewlake.plans import quality as Q
 from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
+from reviewlake.plans import terms as W
 from reviewlake.plans import text_model as T
 from reviewlake.plans import recommendations as N
 from reviewlake.plans import refresh, warehouse
@@ -31,7 +32,7 @@ from reviewlake.plans import votes as V
 from reviewlake.schemas import CURATED_COLUMNS, DIMENSION_KEYS
 from reviewlake.session import scratch_path, shared_dir
 from reviewlake.sources import read_parquet, read_table, write_parquet
-from reviewlake.sources.catalog import point_table, write_clustered
+from reviewlake.sources.catalog import point_table, write_clustered, write_tiled
 from reviewlake.sources.parquet import stored_bytes
 
 
@@ -335,6 +336,17 @@ def also_reviewed_products(spark, folder):
     return N.also_reviewed_products(curated_reviews(spark, folder, ["customer_id", "product_id"]))
 
 
+def product_recommendations(spark, folder):
+    """Ten suggestions per customer, learned from the reviews that the text model trains on too."""
+    curated = curated_reviews(spark, folder, ["review_id", "customer_id", "product_id"])
+    return N.product_recommendations(T.training(curated), scratch_path(spark, "preference-model"))
+
+
+def complaint_terms_by_category(spark, folder):
+    """Per category the words that mark unhappy reviews."""
+    return W.complaint_terms_by_category(_curated(spark, folder))
+
+
 # Approximate summaries.
 def approx_distinct_customers_by_category(spark, folder):
     return P.approx_distinct_customers_by_category(_curated(spark, folder))
@@ -422,3 +434,11 @@ def write_clustered_fact(spark, folder, database="review_star", buckets=16):
     return write_clustered(star["fact_reviews"], f"`{database}`.`fact_reviews`", f"{root}/fact_reviews",
                            bucket_by="product_key", sort_by=["date_key", "category_key"],
                            buckets=buckets)
+
+
+def store_fact_for_two_filters(spark, folder, database="review_star"):
+    """The fact stored so that one product and one day are both found in few files, with each row's file."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    table = write_tiled(star_tables(spark, folder)["fact_reviews"], f"`{database}`.`fact_reviews_tiled`",
+                        scratch_path(spark, "tiled"), ("product_key", "date_key"))
+    return table.select(*[c for c in table.columns if c != "tile"], F.col("_metadata.file_path").alias("file_name"))

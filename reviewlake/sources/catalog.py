@@ -120,6 +120,31 @@ def write_clustered(df: DataFrame, table: str, path: str, bucket_by: str | None
     return df.sparkSession.table(table)
 
 
+def _below(column: str):
+    return lambda bound: bound < F.col(column)
+
+
+def write_tiled(df: DataFrame, table: str, path: str, by: tuple[str, str], rows_per_file: int = 5_000_000,
+                least_stripes: int = 10) -> DataFrame:
+    """Save ``df`` as the catalog table ``table`` so that a filter on either column of ``by`` skips most files.
+
+    Each column's values are cut into stripes that hold about equally many rows, and every pair of stripes is a
+    tile with its own file. A value lies in one stripe, so a look-up meets one row or column of tiles; all others
+    are skipped by the smallest and largest values that Parquet keeps. NULLs go to the first stripe. The table
+    has one more column, ``tile``. Returns it read back.
+    """
+    stripes = max(least_stripes, int((df.count() / rows_per_file) ** 0.5) + 1)
+    shares = [i / stripes for i in range(1, stripes)]
+    numbers = []
+    for column, bounds in zip(by, df.approxQuantile(list(by), shares, 0.1 / stripes)):
+        bounds = F.array(*[F.lit(b) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<double>")
+        numbers.append(F.size(F.filter(bounds, _below(column))))
+    tiled = df.withColumn("tile", numbers[0] * stripes + numbers[1])
+    forget_table(df.sparkSession, table)
+    tiled.repartition("tile").write.partitionBy("tile").format("parquet").option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def register_tables(spark: SparkSession, raw_root: str, curated_table: str,
                     raw_view: str = "raw", curated_view: str = "curated") -> None:
     """Make the raw landing folder and the curated table queryable by short names.

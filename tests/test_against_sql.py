@@ -18,6 +18,7 @@ from reviewlake.plans import quality as Q
 from reviewlake.plans import recommendations as N
 from reviewlake.plans import reports as R
 from reviewlake.plans import star as S
+from reviewlake.plans import terms as W
 from reviewlake.plans import votes as V
 from tests.conftest import duck, normalized
 
@@ -65,6 +66,7 @@ CASES = {
     "co_review_product_components": (jobs.co_review_product_components, jobs.CO_REVIEW_COMPONENTS_SQL),
     "helpfulness_as_of_month_end": (jobs.helpfulness_as_of_month_end, V.HELPFULNESS_AS_OF_MONTH_END_SQL),
     "also_reviewed_products": (jobs.also_reviewed_products, N.ALSO_REVIEWED_PRODUCTS_SQL),
+    "complaint_terms_by_category": (jobs.complaint_terms_by_category, W.COMPLAINT_TERMS_SQL),
     "upsert_latest_votes_into_curated": (jobs.upsert_latest_votes_into_curated, V.UPSERT_LATEST_VOTES_SQL),
 }
 

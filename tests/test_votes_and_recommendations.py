@@ -1,13 +1,17 @@
-"""Hand-written cases: votes over time, the table that the vote merge stores, and products with common reviewers."""
+"""Hand-written cases: votes over time, what the vote merge stores, common reviewers, suggestions, terms and tiles."""
 
 import datetime as dt
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+from pyspark.ml.recommendation import ALSModel
 
 from reviewlake import jobs
 from reviewlake.plans import recommendations as N
+from reviewlake.plans import terms as W
 from reviewlake.plans import votes as V
 from reviewlake.schemas import CURATED_COLUMNS
+from reviewlake.sources.catalog import write_tiled
 
 
 def test_month_ends_use_the_votes_known_then(spark):
@@ -46,3 +50,48 @@ def test_pairs_of_an_active_customer_come_from_many_tasks(spark):
     first = [r for r in lists if r["product_id"] == "P07" and r["product_rank"] == 1][0]
     assert (-first["shared_reviewers"], first["also_product_id"]) == top
     assert first["reviewer_share"] == first["shared_reviewers"] / sum("P07" in ps for ps in bought.values())
+
+
+def test_suggestions_follow_taste_and_leave_out_own_products(spark, scratch):
+    rng = random.Random(2)
+    games, tools = [f"G{i:02d}" for i in range(14)], [f"T{i:02d}" for i in range(14)]
+    bought = {f"c{i:03d}": rng.sample(games if i % 2 else tools, 6) for i in range(120)} | {"all": games + tools[:13], "one": ["G00"]}
+    reviews = spark.createDataFrame([(c, p) for c, ps in bought.items() for p in ps] * 2, "customer_id string, product_id string")
+    lists = defaultdict(list)
+    for row in N.product_recommendations(reviews, f"{scratch}/model", top=5).orderBy("customer_id", "product_rank").collect():
+        assert row["product_rank"] == len(lists[row["customer_id"]]) + 1
+        lists[row["customer_id"]].append((-row["score"], row["product_id"]))
+    assert set(lists) == set(bought)
+    for customer, found in lists.items():
+        names = [product for _, product in found]
+        assert len(set(names)) == len(names) == min(5, 28 - len(bought[customer]))
+        assert not set(names) & set(bought[customer]) and [s for s, _ in found] == sorted(s for s, _ in found)
+    assert [p for _, p in lists["all"]] == ["T13"]
+    fitting = [p[0] == bought[c][0][0] for c, found in lists.items() if c[0] == "c" for _, p in found]
+    assert sum(fitting) > 0.9 * len(fitting)
+    assert ALSModel.load(f"{scratch}/model").itemFactors.count() == 28
+
+
+def test_complaint_terms(spark):
+    texts = [("X", 1, "Broken<BR />broken Été"), ("X", 2, "broken a1b"), ("X", 5, "a fine, fine day"), ("X", 4, "b"), ("X", 3, "ignored"),
+             ("Y", 2, "only-low"), (None, 1, "nowhere"), ("Z", 5, "never low")]
+    rows = spark.createDataFrame(texts, "product_category string, star_rating int, review_body string")
+    got = sorted(map(tuple, W.complaint_terms_by_category(rows).collect()))
+    assert got == [("X", 1, "broken", 2, 0, 1.0), ("X", 2, "été", 1, 0, 0.5), ("X", 3, "a", 1, 1, 0.0), ("X", 4, "b", 1, 1, 0.0),
+                   ("Y", 1, "low", 1, 0, 1.0), ("Y", 2, "only", 1, 0, 1.0)]
+
+
+def test_tiles_let_both_filters_skip_files(spark, scratch):
+    rng = random.Random(9)
+    rows = [(min(rng.randrange(1, 400), 200), rng.choice([None, *range(300)]), i) for i in range(4000)]  # half are product 200
+    for folder in ("first", "second"):
+        table = write_tiled(spark.createDataFrame(rows, "product_key int, date_key int, n int"), "tiled_t", f"{scratch}/{folder}",
+                            ("product_key", "date_key"))
+    assert sorted(map(tuple, table.drop("tile").collect()), key=lambda r: r[2]) == rows
+    files = defaultdict(list)
+    for row in table.select("*", "_metadata.file_path").collect():
+        files[row["file_path"]].append(row)
+    for column in ("product_key", "date_key"):
+        ranges = [(min(v), max(v)) for v in ([r[column] for r in f if r[column] is not None] for f in files.values()) if v]
+        values = {r[column] for f in files.values() for r in f} - {None}
+        assert sum(low <= v <= high for v in values for low, high in ranges) < 0.2 * len(values) * len(files)
