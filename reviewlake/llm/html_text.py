@@ -30,10 +30,11 @@ from pyspark.sql import types as T
 
 from reviewlake.llm.batches import add_columns
 
-HIDDEN = "script|style|noscript|template|svg|math|head|title|textarea|select|button|iframe|object|video|audio|canvas"
+HIDDEN = "script|style|noscript|template|svg|math|title|textarea|select|button|iframe|object|video|audio|canvas"
+# Unquoted parts of a tag end at the next one, so that unclosed tags are not read again and again.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + HIDDEN + r")(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?:\s[^<>]*)?/>|<(?P<hidden>" + HIDDEN + r")(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+|[^<>]*)>|<[!?/][^<>]*>", re.S | re.I)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -44,6 +45,12 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "alert", "banner", "bread
                "comments", "consent", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "respond",
                "search", "share", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that such names are combined with. With any other word, as in share-price, a name says nothing.
+COMPANIONS = {"area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "categories", "container",
+              "content", "desktop", "dialog", "entries", "entry", "form", "global", "group", "header", "inner", "item", "items",
+              "left", "link", "links", "list", "main", "mobile", "news", "outer", "page", "panel", "policy", "post", "posts",
+              "primary", "recent", "right", "secondary", "section", "site", "stories", "thread", "top", "unit", "user", "wrap",
+              "wrapper"}
 COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 
 # Labelled blocks, invented after common page layouts. Columns: article text (1) or not (0); inside an
@@ -132,8 +139,12 @@ def is_article(features: tuple) -> bool:
 @lru_cache(maxsize=4096)
 def purpose(tag: str, rest: str) -> tuple[bool, bool, bool]:
     """Of an element: whether it holds the article, something else, or readers' comments."""
-    names = set(re.findall(r"[a-z]+", " ".join(NAMES.findall(rest)).lower())) if "=" in rest else set()
-    article = tag in ("article", "main") or "main" in names
+    names, article = set(), tag in ("article", "main")
+    for name in " ".join(NAMES.findall(rest)).lower().split() if "=" in rest else ():
+        words = set(re.findall("[a-z]+", name))
+        article |= "main" in words
+        if all(w in ASIDE_NAMES or w in COMPANIONS or len(w) < 3 and w != "no" for w in words):
+            names |= words
     if tag in ("html", "body"):
         return article, False, False
     return (article, tag in ASIDE_TAGS or not names.isdisjoint(ASIDE_NAMES),

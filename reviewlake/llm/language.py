@@ -216,15 +216,20 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text: str =
                        switch_penalty: float = 12.0, spans: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (share of the letters in that language) and ``lang_spans``.
 
-    ``spans=False`` leaves out the last column and the second look at each text that it costs.
+    ``spans=False`` leaves out the last column and the second look at each text that it costs. Profiles without any
+    language, as learned from documents without labels, leave all texts undetermined, with score 0 and no spans.
     """
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     if spans:
         fields.append(T.StructField("lang_spans", SPANS))
 
     def start():
-        labeller = Labeller(profiles, switch_penalty)
         names = profiles.languages
+        if not names:
+            nothing = {"lang_pred": UNDETERMINED, "score": 0.0, "lang_spans": []}
+            return lambda texts: {f.name: pa.array([nothing[f.name]] * len(texts), ARROW_SPANS if f.name == "lang_spans" else None)
+                                  for f in fields}
+        labeller = Labeller(profiles, switch_penalty)
 
         def compute(texts):
             labels, letters, lengths = labeller.label(texts)

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 
 from reviewlake.llm import html_text as H
@@ -37,6 +39,26 @@ def test_names_on_elements_that_wrap_the_page():
     assert H.main_text(f'<div>{rest}</div><div class="comments">{f"<p>{BODY} No</p>" * 9}</div>') == want
 
 
+def test_valid_pages_that_are_easily_cut_short():
+    paragraphs = f"<p>{BODY}</p><p>{BODY}</p>"
+    assert H.main_text(f"<html><head><title>No</title><meta charset=utf-8><body><article>{paragraphs}</article>") == f"{BODY}\n{BODY}"
+    assert H.main_text(f'<article><p>{BODY}</p><svg width="9" /><p>{BODY}</p></article>') == f"{BODY}\n{BODY}"
+    assert H.main_text(f'<article><p>{BODY}</p><svg><text>No</text></svg><p>{BODY}</p></article>') == f"{BODY}\n{BODY}"
+    editor = f'<div class="elementor-element elementor-widget elementor-widget-text-editor">{paragraphs}</div>'
+    assert H.main_text(f"<body>{editor}</body>") == f"{BODY}\n{BODY}"
+    for name in ("share-price", "related-work", "notice-of-sale", "elementor-widget-text-editor"):
+        assert H.main_text(f'<article><p>{BODY}</p><section class="{name}"><p>{BODY}</p></section></article>') == f"{BODY}\n{BODY}"
+    for name in ("share-buttons", "related-posts", "cookie-notice", "widget", "site-footer", "comment-list"):
+        assert H.main_text(f'<article><p>{BODY}</p><section class="{name}"><p>{BODY}</p></section></article>') == BODY
+
+
+def test_time_follows_the_length_of_broken_pages():
+    for broken in ("<p a", '<p a="', "<p '", "<!", "</", "<svg ", "<"):
+        start = time.process_time()
+        H.main_text(broken * 50_000)
+        assert time.process_time() - start < 5
+
+
 def test_tree_reproduces_its_table():
     table = np.array([r.split() for r in H.LABELLED_BLOCKS.strip().splitlines()], float)
     assert [H.is_article(tuple(r[1:])) for r in table] == [bool(r[0]) for r in table]
