@@ -117,3 +117,19 @@ def test_survivor_does_not_depend_on_partitioning(raw):
     one = sorted(tuple(r) for r in C.curate_reviews(raw.coalesce(1), dt.datetime(2020, 1, 1)).collect())
     many = sorted(tuple(r) for r in C.curate_reviews(raw.repartition(7), dt.datetime(2020, 1, 1)).collect())
     assert one == many
+
+
+def test_previews_show_the_first_rows_by_id(spark):
+    """Made-up reviews: the previews return whole rows, in order, and no more than asked for."""
+    from reviewlake.plans import quality as Q
+    from reviewlake.schemas import CURATED_SCHEMA, ddl
+
+    def review(number, day):
+        return (f"R{number:02d}", "C", "P", None, "X", "T", "H", f"text {number}", day, 5, 1, 2, 0.5, True, False, "US", None)
+
+    day = dt.date(2015, 1, 2)
+    rows = [review(n, None if n % 3 == 0 else day) for n in reversed(range(40))]
+    curated = spark.createDataFrame(rows, ddl(CURATED_SCHEMA)).repartition(3)
+    assert [tuple(r) for r in Q.preview_curated_rows(curated).collect()] == [review(n, None if n % 3 == 0 else day) for n in range(10)]
+    assert [tuple(r) for r in Q.undated_review_sample(curated).collect()] == [review(n, None) for n in range(0, 30, 3)]
+    assert Q.undated_review_sample(curated.where("review_date is not null")).collect() == []
