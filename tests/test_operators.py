@@ -106,3 +106,10 @@ def test_pairs_of_one_text_are_made_in_several_tasks(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(r["count"] for r in made) == 2000 * 1999 // 2 and len(made) > 1
+
+
+def test_near_duplicates_send_no_table_through_the_driver(spark):
+    # The estimated sizes are small enough here for the planner to broadcast everything.
+    df = spark.createDataFrame([(f"d{i:04d}", " ".join(f"w{i}x{j}" for j in range(40))) for i in range(50)], "id string, body string")
+    plan = near_duplicate_pairs(df, "id", "body")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
