@@ -61,6 +61,15 @@ def test_index_returns_every_code_within_the_radius():
         assert C.MultiIndex(codes).within(query, radius).tolist() == want.tolist()
 
 
+def test_wide_radius_needs_no_look_ups(monkeypatch):
+    # Most rows would be looked up sixteen times.
+    monkeypatch.setattr(C.MultiIndex, "looked_up", None)
+    codes = np.random.default_rng(4).integers(0, 2**16, (400, 16), dtype=np.uint16)
+    near = C.MultiIndex(codes).within(codes[3], 60, at_least=100)
+    far = np.bitwise_count(codes ^ codes[3]).sum(axis=1)
+    assert len(near) >= 100 and near.tolist() == np.flatnonzero(far <= far[near].max()).tolist()
+
+
 @pytest.mark.parametrize("spread", [0.0, 0.6])
 def test_recall_of_code_search(spark, monkeypatch, spread):
     monkeypatch.setattr(V, "BLOCK_ROWS", 700)
