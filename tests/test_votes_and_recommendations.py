@@ -95,3 +95,12 @@ def test_tiles_let_both_filters_skip_files(spark, scratch):
         ranges = [(min(v), max(v)) for v in ([r[column] for r in f if r[column] is not None] for f in files.values()) if v]
         values = {r[column] for f in files.values() for r in f} - {None}
         assert sum(low <= v <= high for v in values for low, high in ranges) < 0.2 * len(values) * len(files)
+
+
+def test_product_pairs_are_kept_as_numbers(spark):
+    # Pairs outnumber products by far, so ids in them would cost most of the space.
+    rows = [(f"c{i % 7}", f"a long product id {i}") for i in range(40)]
+    found = N.also_reviewed_products(spark.createDataFrame(rows, "customer_id string, product_id string"))
+    pairs = [f for f in found.inputFiles() if "product-pairs" in f]
+    assert pairs and dict(spark.read.parquet(*pairs).dtypes) == {"a": "int", "b": "int", "shared_reviewers": "bigint"}
+    assert found.where("product_id = 'a long product id 0'").count() == 5
