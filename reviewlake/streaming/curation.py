@@ -13,7 +13,8 @@ the table is read, so a micro-batch writes what it holds and not the table. The
 rating-by-category-and-year aggregate is updated by differences: the rows a
 batch replaced are subtracted and their replacements added. A commit file per
 micro-batch names the folders in force; a batch replayed after a failure finds
-its commit file and is skipped.
+its commit file and is skipped. Each micro-batch looks through the stored rows for
+those it replaces, so a long backlog is taken in larger steps, not in more of them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from reviewlake.sources.parquet import read_parquet, write_parquet
 from reviewlake.sources.parts import commit, latest_commit, read_folders
 from reviewlake.sources.tsv import lines_to_fields, qualified_path
 
+# Micro-batches that a backlog is taken in, at most.
+MOST_BATCHES = 8
+
 _AGG_SCHEMA = "product_category string, year int, _n bigint, _s bigint"
 
 
@@ -63,10 +67,14 @@ def _apply_batch(spark: SparkSession, root: str, root_path: str, batch: DataFram
 
 def run_curation_stream(spark: SparkSession, landing_root: str, state_root: str,
                         files_per_batch: int = 4, most_parts: int = MOST_PARTS) -> None:
-    """Take in every file now in ``landing_root`` as a stream of micro-batches, then stop."""
+    """Take in every file now in ``landing_root`` as a stream of micro-batches, then stop.
+
+    A micro-batch holds ``files_per_batch`` files, or more if that would take over ``MOST_BATCHES`` of them.
+    """
     root = state_root.rstrip("/")
     root_path = qualified_path(spark, landing_root)
-    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    files = len(spark.read.option("recursiveFileLookup", "true").text(landing_root).inputFiles())
+    lines = (spark.readStream.option("maxFilesPerTrigger", max(files_per_batch, -(-files // MOST_BATCHES)))
                   .option("recursiveFileLookup", "true").text(landing_root)
                   .select("value", F.col("_metadata.file_path").alias("_path")))
     query = (lines.writeStream

@@ -88,3 +88,14 @@ def test_stream_resumes_with_files_landed_after_a_restart(spark, scratch):
     agg = sorted((tuple(r) for r in SC.streamed_rating_by_category_year(spark, state).collect()), key=repr)
     want = A.agg_rating_by_category_year(C.curate_reviews(read_raw_tsv(spark, landing)))
     assert agg == sorted((tuple(r) for r in want.collect()), key=repr)
+
+
+def test_long_backlog_is_taken_in_few_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SC, "MOST_BATCHES", 2)
+    landing, taken = tmp_path / "landing", []
+    landing.mkdir()
+    for i in range(6):
+        (landing / f"{i}.tsv").write_text("\t".join(RAW_REVIEW_FIELDS) + "\n")
+    monkeypatch.setattr(SC, "_apply_batch", lambda *args: taken.append(args[4]))
+    SC.run_curation_stream(spark, str(landing), str(tmp_path / "state"), files_per_batch=1)
+    assert taken == [0, 1]
