@@ -73,10 +73,12 @@ def lines_to_fields(lines: DataFrame, root_path: str,
 
     Every file must be wholly inside ``lines``, as in a scan or a file-stream micro-batch.
     """
-    split = lines.select(F.split("value", "\t", -1).alias("_fields"), "_path")
+    # Looking for one name first spares data lines the comparison of all names.
+    split = lines.select(F.split("value", "\t", -1).alias("_fields"), "_path",
+                         F.contains(F.lower("value"), F.lit(fields[0].lower())).alias("_named"))
     names = F.array(*[F.lit(f.lower()) for f in fields])
     lowered = F.transform("_fields", lambda name: F.lower(F.trim(name)))
-    is_header = (F.size("_fields") >= len(fields)) & (F.size(F.array_except(names, lowered)) == 0)
+    is_header = F.col("_named") & (F.size("_fields") >= len(fields)) & (F.size(F.array_except(names, lowered)) == 0)
     # Pinned, so that the lines are scanned once for headers and once for data.
     shared_dir(lines.sparkSession)
     headers = split.filter(is_header).groupBy("_path").agg(F.min(lowered).alias("_header")).checkpoint()
