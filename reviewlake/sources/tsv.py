@@ -99,7 +99,8 @@ def raw_tsv_sql(spark: SparkSession, root: str,
     """Spark SQL that reads the landing folder like :func:`read_raw_tsv`.
 
     Used as the body of a view: the folder is listed again each time the view
-    is queried, so newly landed files are included.
+    is queried, so newly landed files are included. The headers, a row per file,
+    go to every task, so that the lines stay where they are read.
     """
     prefix = qualified_path(spark, root) + "/"
     names = ", ".join(f"'{f.lower()}'" for f in fields)
@@ -113,7 +114,7 @@ WITH lines AS (
   SELECT split(value, '\\t', -1) AS f, _metadata.file_path AS p FROM text.`{root}` WITH (recursiveFileLookup = true)),
 headers AS (
   SELECT p, min({lowered}) AS h FROM lines WHERE {is_header} GROUP BY p)
-SELECT
+SELECT /*+ BROADCAST(h) */
   {values},
   url_decode(replace(CASE WHEN startswith(regexp_replace(l.p, '{_URI_HEAD}', ''), '{prefix}')
        THEN substring(regexp_replace(l.p, '{_URI_HEAD}', ''), {len(prefix) + 1}) ELSE l.p END, '+', '%2B'))

@@ -8,6 +8,7 @@ from reviewlake.plans import aggregates as A
 from reviewlake.plans import curation as C
 from reviewlake.schemas import RAW_REVIEW_FIELDS
 from reviewlake.sources import read_raw_tsv
+from reviewlake.sources.tsv import raw_tsv_sql
 from reviewlake.streaming import curation as SC
 from reviewlake.streaming import votes as SV
 
@@ -99,3 +100,15 @@ def test_long_backlog_is_taken_in_few_steps(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SC, "_apply_batch", lambda *args: taken.append(args[4]))
     SC.run_curation_stream(spark, str(landing), str(tmp_path / "state"), files_per_batch=1)
     assert taken == [0, 1]
+
+
+def test_raw_view_does_not_shuffle_the_lines(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("\t".join(RAW_REVIEW_FIELDS) + "\n" + "\t".join("x" * len(RAW_REVIEW_FIELDS)) + "\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.sql(raw_tsv_sql(spark, str(tmp_path)))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and lines.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
