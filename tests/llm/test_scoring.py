@@ -90,3 +90,25 @@ def test_word_order_is_learned_from_all_documents(spark, documents):
 
 def test_empty_table(spark, documents):
     assert S.score_documents(documents([]).withColumn("out", F.lit(False)), "out").count() == 0
+
+
+def test_training_reads_the_whole_until_there_are_enough_updates(monkeypatch):
+    net = G.Network.new(np.ones(G.CLASS_WORDS, np.int64), np.ones(2, np.int64), hidden=4, inputs=3)
+    words = np.random.default_rng(3).integers(0, G.CLASS_WORDS + 2, 4 * 101)
+    seen, gradients = [], G.Network.gradients
+    monkeypatch.setattr(G.Network, "gradients", lambda self, part, state: seen.append(part) or gradients(self, part, state))
+    for least, updates in ((3, 10), (10, 10), (11, 20), (25, 30)):
+        seen.clear()
+        net.train(words, streams=4, window=10, least_updates=least)
+        assert len(seen) == updates
+        assert (np.hstack([part[:, 1:] for part in seen[:10]]) == words.reshape(4, 101)[:, 1:]).all()
+
+
+def test_training_needs_no_texts(spark):
+    model = S.CorpusModel([])
+    words = np.tile(np.arange(S.ENDINGS, dtype=np.uint16) + S.FREQUENT_WORDS, 40).tobytes()
+    texts = spark.createDataFrame([(i % 2, i, False, bytearray(words)) for i in range(20)],
+                                  "block int, key long, held_out boolean, words binary")
+    learned = S.learned_weights(texts, 2, model, 0)
+    assert all(learned[name].shape == old.shape for name, old in model.network.weights.items())
+    assert not np.array_equal(learned["class"], model.network.weights["class"])
