@@ -61,6 +61,31 @@ def test_later_documents_share_more_than_the_first_one_has(spark, documents):
     assert found == {(3 * i + 2, 3 * i + 1) for i in range(30)}
 
 
+def test_later_documents_nearly_share_more_than_the_first_one_has(spark, documents):
+    texts = []
+    for i in range(30):  # the smallest document has most of the passage, a word of which differs between the others
+        phrase = prose(3000 + i, 46)
+        passage = [f"l{i}", f"m{i}", f"n{i}", *phrase, f"r{i}", f"s{i}", f"t{i}"]
+        edited = [*passage[:25], "changed", *passage[26:]]
+        texts += [" ".join(prose(3100 + 3 * i + k, 60) + part + prose(3300 + 3 * i + k, 60))
+                  for k, part in enumerate((phrase, passage, edited))]
+    found = {(r["doc_id"], r["first_doc"]) for r in P.repeated_passages(documents(texts)).collect()}
+    assert found == {(3 * i + 2, 3 * i + 1) for i in range(30)}
+
+
+def test_stretches_of_one_word_each(spark, documents):
+    texts = [" ".join(prose(40 + k, 60) + ["to"] * (40 + 20 * k) + ["at"] * (45 + 9 * k) + prose(50 + k, 60)) for k in range(2)]
+    found = [(r["doc_id"], r["first_doc"], r["similarity"]) for r in P.repeated_passages(documents(texts)).collect()]
+    assert (1, 0, 1.0) in found
+
+
+def test_similar_passages_have_words_in_a_row_in_common():
+    own = np.arange(50, dtype=np.uint64)
+    other = np.delete(own, [24, 25])  # the longest common runs have 24 words
+    assert P.Similarity(own, other).of(0, 50, 0, 48) == 0.8
+    assert P.words_in_common(50, 0.8) == 24 and P.words_in_common(50, 1.0) == 50
+
+
 def test_second_place_in_the_first_document(spark, documents):
     phrase = prose(30, 45)
     passage = prose(31, 10) + phrase + prose(32, 10)
